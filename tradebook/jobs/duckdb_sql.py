@@ -36,9 +36,13 @@ def _timestamp(t: str) -> str:
 
 
 def validated_feed_cte(source: str = "feed_rows", copy_key: tuple[str, ...] = ("source_file", *_TEXT),
-                       id_partition: tuple[str, ...] = (), order: str = "source_file, row_no",
-                       presence: bool = True) -> str:
-    """A WITH clause defining ``validated`` (every row with ``tags`` and ``wtags``) and ``silver``."""
+                       order: str = "source_file, row_no", presence: bool = True, per_file: bool = False) -> str:
+    """A WITH clause defining ``validated`` (every row with ``tags`` and ``wtags``) and ``silver``.
+
+    ``per_file`` makes each source file its own batch: trade ids repeat and
+    columns are absent only within a file.
+    """
+    id_partition = ("source_file",) if per_file else ()
     trims = ",\n    ".join(f"trim(coalesce(CAST(f.{c} AS VARCHAR), ''), ws.w) AS t_{c}" for c in _TEXT)
     copy_part = ", ".join(f"coalesce(CAST({c} AS VARCHAR), '')" for c in copy_key)
     id_part = ", ".join([*id_partition, "coalesce(trade_id, '')"])
@@ -49,11 +53,14 @@ def validated_feed_cte(source: str = "feed_rows", copy_key: tuple[str, ...] = ("
         f"CASE WHEN NOT pr.has_{c} THEN 'missing_column_{c}' WHEN t_{c} = '' THEN 'missing_{c}' END"
         for c in REQUIRED_COLUMNS
     )
+    group = "source_file AS pf,\n    " if per_file else ""
+    group_by = " GROUP BY source_file" if per_file else ""
+    presence_join = "JOIN presence pr ON pr.pf = p.source_file" if per_file else ", presence pr"
     return f"""WITH ws AS (SELECT {WHITESPACE_SQL} AS w),
 presence AS (
-  SELECT
+  SELECT {group}
     {has}
-  FROM {source}
+  FROM {source}{group_by}
 ),
 base AS (
   SELECT f.*,
@@ -89,7 +96,7 @@ tagged AS (
       CASE WHEN t_asset_class <> '' AND t_asset_class NOT IN ('Equity', 'FX', 'Fixed Income')
            THEN 'unknown_asset_class' END
     ], lambda x: x IS NOT NULL) AS wtags0
-  FROM parsed p, presence pr
+  FROM parsed p {presence_join}
 ),
 validated AS (
   SELECT *, len(tags) > 0 AS rejected,
@@ -241,3 +248,218 @@ SELECT symbol, asset_class, currency, trade_date, day_net,
   CAST(sum(day_net) OVER (PARTITION BY symbol, asset_class, currency ORDER BY trade_date) AS BIGINT) AS net_position,
   trade_count
 FROM daily"""
+
+# ---------------------------------------------------------------------------
+# Reports on repeated and late trades.
+
+DUPLICATE_TRADE_REPORT_SQL = VALIDATED_FEED + """, firsts AS (
+  SELECT coalesce(trade_id, '') AS k, source_file AS first_file, row_no AS first_row_no, NOT rejected AS first_valid
+  FROM validated WHERE id_rank = 1),
+per_id AS (
+  SELECT coalesce(trade_id, '') AS k, count(*) AS rows, count(DISTINCT source_file) AS files,
+    count(*) FILTER (WHERE list_contains(tags, 'exact_duplicate')) AS exact_copies
+  FROM validated GROUP BY 1 HAVING count(*) >= 2)
+SELECT p.k AS trade_id, rows, files, exact_copies, first_file, first_row_no, first_valid
+FROM per_id p JOIN firsts f USING (k)"""
+
+_CONTENT = ", ".join(f"coalesce({c}, '')" for c in _TEXT)
+
+CROSS_FILE_RESENDS_SQL = f"""SELECT source_file, row_no, trade_id, original_file, original_row_no FROM (
+  SELECT source_file, row_no, trade_id,
+    first_value(source_file) OVER w AS original_file, first_value(row_no) OVER w AS original_row_no
+  FROM feed_rows
+  WINDOW w AS (PARTITION BY {_CONTENT} ORDER BY source_file, row_no))
+WHERE source_file <> original_file"""
+
+_TRIMMED = ",\n    ".join(f"trim(coalesce({c}, ''), ws.w) AS {c}" for c in TRADE_COLUMNS)
+_OTHERS = [c for c in TRADE_COLUMNS if c != "trade_id"]
+
+AMENDED_TRADES_SQL = f"""WITH ws AS (SELECT {WHITESPACE_SQL} AS w),
+t AS (
+  SELECT {_TRIMMED}
+  FROM feed_rows, ws)
+SELECT trade_id, count(DISTINCT [{", ".join(TRADE_COLUMNS)}]) AS versions, count(*) AS rows,
+  concat_ws(',', {", ".join(f"CASE WHEN count(DISTINCT {c}) > 1 THEN '{c}' END" for c in _OTHERS)}) AS changed_columns
+FROM t WHERE trade_id <> ''
+GROUP BY trade_id HAVING count(DISTINCT [{", ".join(TRADE_COLUMNS)}]) >= 2"""
+
+LATE_BOOKINGS_SQL = VALIDATED_FEED + """, dated AS (
+  SELECT source_file, row_no, s_trade_id AS trade_id, s_trade_date AS trade_date,
+    CAST(try_strptime(regexp_extract(source_file, 'trades_(\\d{8})', 1), '%Y%m%d') AS DATE) AS file_date
+  FROM silver)
+SELECT source_file, row_no, trade_id, trade_date, file_date, CAST(file_date - trade_date AS INTEGER) AS lag_days
+FROM dated WHERE trade_date < file_date"""
+
+# ---------------------------------------------------------------------------
+# Stored runs.
+
+_COUNTS = """(SELECT count(*) FROM validated) AS bronze_count,
+  (SELECT count(*) FROM validated WHERE NOT rejected) AS valid_count,
+  (SELECT count(*) FROM validated WHERE rejected) AS rejected_count,
+  (SELECT count(*) FROM validated WHERE len(wtags) > 0) AS warning_count"""
+
+_GOLD_COUNTS = {
+    "pnl_by_symbol": "(SELECT count(*) FROM (SELECT DISTINCT t_symbol, t_asset_class, t_currency FROM silver))",
+    "pnl_by_trader": "(SELECT count(*) FROM (SELECT DISTINCT t_trader FROM silver))",
+    "pnl_summary": "(SELECT count(*) FROM (SELECT DISTINCT t_asset_class, t_currency FROM silver))",
+    "net_positions": "(SELECT count(*) FROM (SELECT DISTINCT t_symbol, t_asset_class, t_currency FROM silver))",
+    "position_snapshot": "(SELECT count(*) FROM (SELECT DISTINCT t_symbol, t_asset_class, t_currency FROM silver))",
+}
+
+EOD_BATCH_RUN_SQL = VALIDATED_FEED + "SELECT " + _COUNTS + ",\n  " + ",\n  ".join(
+    f"{q} AS {name}_rows" for name, q in _GOLD_COUNTS.items())
+
+GOLD_BUILD_SQL = VALIDATED_FEED + "\n  UNION ALL ".join(
+    f"SELECT '{name}' AS dataset, {q} AS row_count" for name, q in _GOLD_COUNTS.items())
+
+CATALOG_PUBLISH_SQL = VALIDATED_FEED + "\n  UNION ALL ".join([
+    "SELECT 'bronze_trades' AS table_name, (SELECT count(*) FROM validated) AS row_count",
+    "SELECT 'silver_valid', (SELECT count(*) FROM validated WHERE NOT rejected)",
+    "SELECT 'silver_rejected', (SELECT count(*) FROM validated WHERE rejected)",
+    "SELECT 'silver_warnings', (SELECT count(*) FROM validated WHERE len(wtags) > 0)",
+    *[f"SELECT 'gold_{name}', {q}" for name, q in _GOLD_COUNTS.items()],
+])
+
+BRONZE_INGEST_SQL = "SELECT source_file, row_no, " + ", ".join(_TEXT) + " FROM feed_rows"
+
+REJECTION_GATE_SQL = VALIDATED_FEED + """SELECT count(*) FILTER (WHERE rejected) AS rejected_count,
+  count(*) FILTER (WHERE rejected) > 0 AS aborted FROM validated"""
+
+
+def _message(b: str, v: str, r: str) -> str:
+    return f"""CASE WHEN {b} - ({v} + {r}) = 0
+    THEN 'PASS — all ' || format('{{:,}}', {b}) || ' bronze rows accounted for (' || format('{{:,}}', {v})
+      || ' valid / ' || format('{{:,}}', {r}) || ' rejected, '
+      || format('{{:.1f}}', CASE WHEN {b} = 0 THEN 0.0 ELSE 100.0 * {v} / {b} END) || '% valid rate).'
+    ELSE 'FAIL — ' || format('{{:,}}', {b}) || ' bronze rows but only ' || format('{{:,}}', {v} + {r})
+      || ' silver rows (' || format('{{:,}}', {b} - ({v} + {r})) || ' unaccounted).' END"""
+
+
+RECONCILE_SQL = VALIDATED_FEED + f""", c AS (
+  SELECT count(*) AS b, count(*) FILTER (WHERE NOT rejected) AS v, count(*) FILTER (WHERE rejected) AS r
+  FROM validated)
+SELECT b AS bronze_count, v AS valid_count, r AS rejected_count, b - (v + r) AS unaccounted,
+  b - (v + r) = 0 AS passed, {_message('b', 'v', 'r')} AS message
+FROM c"""
+
+RECONCILE_BY_FILE_SQL = VALIDATED_FEED + f""", c AS (
+  SELECT source_file, count(*) AS b, count(*) FILTER (WHERE NOT rejected) AS v,
+    count(*) FILTER (WHERE rejected) AS r
+  FROM validated GROUP BY source_file)
+SELECT source_file, b AS bronze_count, v AS valid_count, r AS rejected_count, b - (v + r) AS unaccounted,
+  b - (v + r) = 0 AS passed, {_message('b', 'v', 'r')} AS message
+FROM c"""
+
+_DAILY_PARTS = {
+    "pnl_by_symbol": "symbol, asset_class, currency, NULL AS trader, buy_notional, sell_notional, "
+                     "total_notional, net_pnl, trade_count, NULL AS buy_qty, NULL AS sell_qty, "
+                     "NULL AS net_position, NULL AS as_of_date",
+    "pnl_by_trader": "NULL, NULL, NULL, trader, NULL, NULL, total_notional, net_pnl, trade_count, "
+                     "NULL, NULL, NULL, NULL",
+    "pnl_summary": "NULL, asset_class, currency, NULL, NULL, NULL, total_notional, net_pnl, trade_count, "
+                   "NULL, NULL, NULL, NULL",
+    "net_positions": "symbol, asset_class, currency, NULL, NULL, NULL, NULL, NULL, trade_count, buy_qty, "
+                     "sell_qty, net_position, NULL",
+    "position_snapshot": "symbol, asset_class, currency, NULL, NULL, NULL, NULL, NULL, trade_count, buy_qty, "
+                         "sell_qty, net_position, as_of_date",
+}
+
+DAILY_SUMMARY_SQL = VALIDATED_FEED + ",\n".join([
+    f", g_pnl_by_symbol AS ({PNL_BY_SYMBOL_SQL[len(VALIDATED_FEED):]})",
+    f"g_pnl_by_trader AS ({PNL_BY_TRADER_SQL[len(VALIDATED_FEED):]})",
+    f"g_pnl_summary AS ({PNL_SUMMARY_SQL[len(VALIDATED_FEED):]})",
+    f"g_net_positions AS ({NET_POSITIONS_SQL[len(VALIDATED_FEED):]})",
+    f"g_position_snapshot AS ({POSITION_SNAPSHOT_SQL[len(VALIDATED_FEED):]})",
+]) + "\n" + "\nUNION ALL ".join(
+    f"SELECT CAST(current_date AS DATE) AS report_date, '{name}' AS dataset, {cols} FROM g_{name}"
+    for name, cols in _DAILY_PARTS.items()
+)
+
+_FIRST_FILE_FEED = "(SELECT * FROM feed_rows WHERE source_file = (SELECT min(source_file) FROM feed_rows))"
+
+REPROCESS_FILE_SQL = validated_feed_cte(source=_FIRST_FILE_FEED, per_file=True) + """SELECT
+  (SELECT min(source_file) FROM feed_rows) AS source_file, """ + _COUNTS
+
+# ---------------------------------------------------------------------------
+# Landing listing and run ledger.
+
+_TRADE_FILES = "SELECT path, file_name FROM landing_files WHERE regexp_matches(file_name, '^trades_.*\\.csv$')"
+_RECORDS = """SELECT *, regexp_replace(source_file, '^file:', '') AS path FROM (
+  SELECT DISTINCT source_file, triggered_at, dry_run, run_id, status, quality_report, reconciliation, error,
+    completed_at FROM run_history)"""
+_SUCCESS_PATHS = "SELECT DISTINCT regexp_replace(source_file, '^file:', '') AS path FROM run_history WHERE status = 'success'"
+
+NEW_FILES_SQL = f"""SELECT f.path, f.file_name, s.path IS NOT NULL AS processed
+FROM ({_TRADE_FILES}) f LEFT JOIN ({_SUCCESS_PATHS}) s ON s.path = f.path"""
+
+FILE_STATUS_BOARD_SQL = f"""WITH r AS ({_RECORDS}),
+latest AS (
+  SELECT path, status FROM (
+    SELECT path, status, row_number() OVER (PARTITION BY path ORDER BY triggered_at DESC, status DESC) AS rn
+    FROM r) WHERE rn = 1),
+agg AS (
+  SELECT path, count(*) AS attempts, max(triggered_at) FILTER (WHERE status = 'success') AS last_success_at
+  FROM r GROUP BY path)
+SELECT f.path, coalesce(a.attempts, 0) AS attempts, l.status AS latest_status, a.last_success_at,
+  a.last_success_at IS NOT NULL AS processed
+FROM ({_TRADE_FILES}) f LEFT JOIN agg a ON a.path = f.path LEFT JOIN latest l ON l.path = f.path"""
+
+RETRY_QUEUE_SQL = f"""WITH r AS ({_RECORDS}),
+agg AS (
+  SELECT path, count(*) FILTER (WHERE status IN ('failed', 'error')) AS failures,
+    count(*) FILTER (WHERE status = 'success') AS successes
+  FROM r GROUP BY path),
+last AS (
+  SELECT path, error, triggered_at FROM (
+    SELECT path, error, triggered_at,
+      row_number() OVER (PARTITION BY path ORDER BY triggered_at DESC, error DESC NULLS LAST) AS rn
+    FROM r WHERE status IN ('failed', 'error')) WHERE rn = 1)
+SELECT f.path, a.failures, l.error AS last_error, l.triggered_at AS last_failed_at
+FROM ({_TRADE_FILES}) f JOIN agg a ON a.path = f.path JOIN last l ON l.path = f.path
+WHERE a.failures > 0 AND a.successes = 0"""
+
+LEDGER_OUTCOMES_BY_DAY_SQL = f"""WITH r AS ({_RECORDS})
+SELECT CAST(triggered_at AS DATE) AS run_date, status, count(*) AS attempts, count(DISTINCT path) AS files
+FROM r GROUP BY ALL"""
+
+LEDGER_CHECK_FAILURES_SQL = f"""WITH r AS ({_RECORDS})
+SELECT path, triggered_at, quality_report.passed AS quality_passed, reconciliation.passed AS reconciliation_passed,
+  array_to_string(quality_report.empty_tables, ',') AS empty_tables, reconciliation.unaccounted AS unaccounted
+FROM r WHERE status = 'success' AND (quality_report.passed = false OR reconciliation.passed = false)"""
+
+RUN_LEDGER_SQL = f"""WITH r AS ({_RECORDS})
+SELECT path, triggered_at, completed_at, dry_run, run_id, status,
+  reconciliation.bronze_count AS bronze_count, reconciliation.silver_valid_count AS valid_count,
+  reconciliation.silver_rejected_count AS rejected_count, reconciliation.unaccounted AS unaccounted,
+  reconciliation.passed AS reconciliation_passed, quality_report.passed AS quality_passed,
+  array_to_string(quality_report.empty_tables, ',') AS empty_tables, error
+FROM r"""
+
+SCHEMA_DRIFT_SQL = f"""WITH ws AS (SELECT {WHITESPACE_SQL} AS w),
+f AS (
+  SELECT l.file_name, list_transform(string_split(l.header_line, ','), lambda x: trim(x, ws.w)) AS cols
+  FROM landing_files l, ws WHERE regexp_matches(l.file_name, '^trades_.*\\.csv$')),
+expected AS (SELECT unnest([{", ".join(f"'{c}'" for c in TRADE_COLUMNS)}]) AS c)
+SELECT f.file_name AS source_file, e.c AS column, 'missing' AS drift
+FROM f, expected e WHERE NOT list_contains(f.cols, e.c)
+UNION ALL
+SELECT DISTINCT file_name, x, 'extra' FROM (SELECT file_name, unnest(cols) AS x FROM f)
+WHERE x NOT IN (SELECT c FROM expected) AND NOT starts_with(x, '_')"""
+
+_NEW_TRADE_FILES = f"""SELECT f.path, f.file_name FROM ({_TRADE_FILES}) f
+  WHERE f.path NOT IN ({_SUCCESS_PATHS})"""
+
+DRY_RUN_CYCLE_SQL = f"SELECT path AS source_file, 'dry_run' AS status FROM ({_NEW_TRADE_FILES})"
+
+_NEW_FILE_ROWS = f"(SELECT * FROM feed_rows WHERE source_file IN (SELECT file_name FROM ({_NEW_TRADE_FILES})))"
+
+OPERATIONS_CYCLE_SQL = validated_feed_cte(source=_NEW_FILE_ROWS, per_file=True) + f""", per_file AS (
+  SELECT source_file, count(*) AS b, count(*) FILTER (WHERE NOT rejected) AS v,
+    count(*) FILTER (WHERE rejected) AS r, count(*) FILTER (WHERE len(wtags) > 0) AS w
+  FROM validated GROUP BY source_file)
+SELECT n.path AS source_file, 'success' AS status, coalesce(b, 0) AS bronze_count, coalesce(v, 0) AS valid_count,
+  coalesce(r, 0) AS rejected_count, coalesce(w, 0) AS warning_count,
+  coalesce(b, 0) - coalesce(v, 0) - coalesce(r, 0) AS unaccounted,
+  coalesce(b, 0) - coalesce(v, 0) - coalesce(r, 0) = 0 AS reconciliation_passed,
+  coalesce(b, 0) > 0 AND coalesce(v, 0) > 0 AND coalesce(r, 0) > 0 AND coalesce(w, 0) > 0 AS quality_passed
+FROM ({_NEW_TRADE_FILES}) n LEFT JOIN per_file p ON p.source_file = n.file_name"""
