@@ -55,12 +55,13 @@ def validated_feed_cte(source: str = "feed_rows", copy_key: tuple[str, ...] = ("
     )
     group = "source_file AS pf,\n    " if per_file else ""
     group_by = " GROUP BY source_file" if per_file else ""
+    presence_from = f"FROM {source}{group_by}" if presence else ""
     presence_join = "JOIN presence pr ON pr.pf = p.source_file" if per_file else ", presence pr"
     return f"""WITH ws AS (SELECT {WHITESPACE_SQL} AS w),
 presence AS (
   SELECT {group}
     {has}
-  FROM {source}{group_by}
+  {presence_from}
 ),
 base AS (
   SELECT f.*,
@@ -463,3 +464,51 @@ SELECT n.path AS source_file, 'success' AS status, coalesce(b, 0) AS bronze_coun
   coalesce(b, 0) - coalesce(v, 0) - coalesce(r, 0) = 0 AS reconciliation_passed,
   coalesce(b, 0) > 0 AND coalesce(v, 0) > 0 AND coalesce(r, 0) > 0 AND coalesce(w, 0) > 0 AS quality_passed
 FROM ({_NEW_TRADE_FILES}) n LEFT JOIN per_file p ON p.source_file = n.file_name"""
+
+# ---------------------------------------------------------------------------
+# Desk database table and workbooks.
+
+SCAN_JDBC_SQL = """SELECT CAST(booking_seq AS VARCHAR) AS booking_seq, trade_id,
+  strftime(trade_date, '%Y-%m-%d') AS trade_date, strftime(settlement_date, '%Y-%m-%d') AS settlement_date,
+  trader, counterparty, asset_class, symbol, side, CAST(quantity AS VARCHAR) AS quantity,
+  CAST(price AS VARCHAR) AS price, currency, broker, status,
+  strftime(booked_at, '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond(booked_at) % 1000000 = 0 THEN ''
+    ELSE '.' || lpad(CAST(microsecond(booked_at) % 1000000 AS VARCHAR), 6, '0') END AS booked_at
+FROM desk_trades"""
+
+_DESK_VALIDATED = validated_feed_cte(
+    source=f"(SELECT *, NULL AS notes, CAST(booking_seq AS BIGINT) AS seq FROM ({SCAN_JDBC_SQL}))",
+    copy_key=TRADE_COLUMNS, order="seq", presence=False)
+
+DESK_REJECTIONS_SQL = _DESK_VALIDATED + """SELECT seq AS booking_seq, trade_id, issues AS validation_issues
+FROM validated WHERE rejected"""
+
+DATABASE_ROUND_TRIP_SQL = _DESK_VALIDATED + PNL_SUMMARY_SQL[len(VALIDATED_FEED):]
+
+_DATE_FORMAT = "(?i)^[^#0?]*(yy|dd)[^#0?]*$"
+
+SCAN_WORKBOOKS_SQL = f"""WITH c AS (SELECT * FROM workbook_cells WHERE sheet_name = 'Trades'),
+h AS (SELECT DISTINCT file_name, col_no, value AS name FROM c WHERE row_no = 1),
+b AS (
+  SELECT file_name, row_no, col_no,
+    CASE WHEN cell_type = 'n' AND regexp_matches(coalesce(number_format, ''), '{_DATE_FORMAT}')
+      THEN strftime(DATE '1899-12-30' + CAST(floor(CAST(value AS DOUBLE)) AS INTEGER), '%Y-%m-%d') || ' 00:00:00'
+      ELSE value END AS txt
+  FROM c WHERE row_no > 1),
+named AS (SELECT b.file_name, b.row_no, h.name, b.txt FROM b LEFT JOIN h USING (file_name, col_no)),
+piv AS (
+  SELECT file_name, row_no, {", ".join(f"max(CASE WHEN name = '{c}' THEN txt END) AS {c}" for c in TRADE_COLUMNS)}
+  FROM named GROUP BY file_name, row_no),
+has AS (
+  SELECT file_name, {", ".join(f"bool_or(name = '{c}') AS has_{c}" for c in TRADE_COLUMNS)}
+  FROM h GROUP BY file_name)
+SELECT p.file_name, CAST(p.row_no AS BIGINT) AS row_no,
+  {", ".join(f"CASE WHEN coalesce(has.has_{c}, false) THEN coalesce(p.{c}, '') END AS {c}" for c in TRADE_COLUMNS)}
+FROM piv p LEFT JOIN has USING (file_name)"""
+
+WORKBOOK_INGEST_RUN_SQL = validated_feed_cte(
+    source=f"(SELECT file_name AS source_file, row_no, {', '.join(TRADE_COLUMNS)}, NULL AS notes "
+           f"FROM ({SCAN_WORKBOOKS_SQL}))") + """SELECT source_file AS file_name, count(*) AS bronze_count,
+  count(*) FILTER (WHERE NOT rejected) AS valid_count, count(*) FILTER (WHERE rejected) AS rejected_count,
+  count(*) FILTER (WHERE len(wtags) > 0) AS warning_count
+FROM validated GROUP BY source_file"""
