@@ -512,3 +512,20 @@ WORKBOOK_INGEST_RUN_SQL = validated_feed_cte(
   count(*) FILTER (WHERE NOT rejected) AS valid_count, count(*) FILTER (WHERE rejected) AS rejected_count,
   count(*) FILTER (WHERE len(wtags) > 0) AS warning_count
 FROM validated GROUP BY source_file"""
+
+# ---------------------------------------------------------------------------
+# Each landing file as a batch of its own (the incremental path).
+
+PER_FILE_FEED = validated_feed_cte(per_file=True)
+
+PER_FILE_COUNTS_SQL = PER_FILE_FEED + """SELECT source_file, count(*) AS bronze_count,
+  count(*) FILTER (WHERE NOT rejected) AS valid_count, count(*) FILTER (WHERE rejected) AS rejected_count,
+  count(*) FILTER (WHERE len(wtags) > 0) AS warning_count
+FROM validated GROUP BY source_file"""
+
+PER_FILE_PNL_BY_SYMBOL_SQL = PER_FILE_FEED + PNL_BY_SYMBOL_SQL[len(VALIDATED_FEED):]
+
+PER_FILE_NET_POSITIONS_SQL = PER_FILE_FEED + NET_POSITIONS_SQL[len(VALIDATED_FEED):]
+
+PER_FILE_REJECTION_SUMMARY_SQL = PER_FILE_FEED + """SELECT tag, count(*) AS row_count
+FROM (SELECT unnest(tags) AS tag FROM validated) GROUP BY tag"""

@@ -1,24 +1,23 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Joins of a lookup table onto a large table, broadcast only behind a size check."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup side, in rows, that is shipped whole to every task. Lookup
-# sides here have a handful of narrow columns, so this stays well under the
-# executors' broadcast memory.
-MAX_BROADCAST_ROWS = 200_000
-
 
 def lookup_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "left",
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                max_broadcast_rows: int | None = None) -> DataFrame:
     """Join a lookup table onto ``big``.
 
-    The lookup side is counted first. Within the limit it is broadcast, so
-    ``big`` is not shuffled; beyond it the join is a shuffle join, and AQE
-    splits any skewed partition of ``big``.
+    By default the size check is left to adaptive execution: the lookup side
+    is materialized first, and only if its measured size is under
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold`` is it broadcast (so
+    ``big`` is not shuffled); otherwise the join stays a shuffle join and
+    AQE splits any skewed partition of ``big``. With ``max_broadcast_rows``
+    the lookup side is counted up front instead and broadcast within that
+    many rows.
     """
-    if small.count() <= max_broadcast_rows:
+    if max_broadcast_rows is not None and small.count() <= max_broadcast_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)

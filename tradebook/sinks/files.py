@@ -9,6 +9,7 @@ AQE splits a file that holds a large share of the rows over several tasks.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -43,8 +44,8 @@ def write_by_file(df: DataFrame, path: str, files: Iterable[str] | None = None)
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(FILE_COLUMN)
        .parquet(path))
-    if files is not None:
-        present = {r[0] for r in df.select(FILE_COLUMN).distinct().collect()} if files else set()
+    if files:
+        present = partitions_present(df.sparkSession, path)
         empty = df.drop(FILE_COLUMN).limit(0)
         for name in files:
             if name not in present:
@@ -52,6 +53,25 @@ def write_by_file(df: DataFrame, path: str, files: Iterable[str] | None = None)
     return path
 
 
+def unescape_partition_value(text: str) -> str:
+    return re.sub(r"%([0-9A-Fa-f]{2})", lambda m: chr(int(m.group(1), 16)), text)
+
+
+def partitions_present(spark, path: str) -> set[str]:
+    """The ``source_file`` values that have data files under ``path``.
+
+    Taken from the file listing of the table (no Spark job): a partition
+    written with no rows has no data file.
+    """
+    files = spark.read.parquet(path).inputFiles()
+    marker = f"/{FILE_COLUMN}="
+    found = set()
+    for f in files:
+        if marker in f:
+            found.add(unescape_partition_value(f.split(marker, 1)[1].split("/", 1)[0]))
+    return found
+
+
 def replace_file_partitions(df: DataFrame, path: str, files: Iterable[str]) -> str:
     """Replace the partitions of ``files`` (and only those) with the rows of ``df``."""
     files = list(files)
