@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tradebook.columns import FILE_COLUMN, GOLD_DATASETS
-from tradebook.operators.audit import rejection_summary_lines
+from tradebook.operators.audit import outcome_counts, rejection_summary_lines
 from tradebook.operators.clean import clean_trades, money_as_double
 from tradebook.operators.validate import rejected_rows, valid_rows
 from tradebook.plans.batch import TradeBatch, gold_tables, rejected_table, requested_datasets, warnings_table
@@ -132,9 +132,15 @@ def silver_stage(
         return df if files is None else df.where(F.col(FILE_COLUMN).isin(*files))
 
     flagged = read(layout.flagged)
-    write_by_file(clean_trades(valid_rows(flagged), batch.ingested_at), layout.valid_trades, files)
-    write_by_file(rejected_table(flagged), layout.rejected_trades, files)
-    write_by_file(warnings_table(flagged), layout.warnings, files)
+    with_valid = with_rejected = with_warned = None
+    if files is not None:
+        per_file = outcome_counts(flagged, by=[FILE_COLUMN]).collect()
+        with_valid = {r[FILE_COLUMN] for r in per_file if r["valid_count"]}
+        with_rejected = {r[FILE_COLUMN] for r in per_file if r["rejected_count"]}
+        with_warned = {r[FILE_COLUMN] for r in per_file if r["warning_count"]}
+    write_by_file(clean_trades(valid_rows(flagged), batch.ingested_at), layout.valid_trades, files, with_valid)
+    write_by_file(rejected_table(flagged), layout.rejected_trades, files, with_rejected)
+    write_by_file(warnings_table(flagged), layout.warnings, files, with_warned)
     out = SilverOutputs(
         flagged=flagged,
         valid_trades=read(layout.valid_trades),

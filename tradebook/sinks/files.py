@@ -12,11 +12,15 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradebook.columns import FILE_COLUMN
 
+# Hidden directory holding an empty file with the schema of a table that has no rows.
+SCHEMA_DIR = "_schema"
+
 # Characters Spark escapes in partition directory names (``%XX``), plus control characters.
 PARTITION_ESCAPE = '"#%\'*/:=?\\\x7f{[]^'
 
@@ -32,12 +36,15 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
-def write_by_file(df: DataFrame, path: str, files: Iterable[str] | None = None) -> str:
+def write_by_file(df: DataFrame, path: str, files: Iterable[str] | None = None,
+                  present: Iterable[str] | None = None) -> str:
     """Write rows partitioned by ``source_file``, replacing only the files present.
 
     Dynamic overwrite replaces the partitions that receive rows. Files listed
     in ``files`` that have no rows in ``df`` get an empty partition written
     explicitly, so a rerun of a file never leaves its stale rows behind.
+    ``present`` names the files that do have rows, when the caller already
+    knows; otherwise it is found with one pass over ``source_file``.
     """
     (df.hint("rebalance", FILE_COLUMN)
        .write.mode("overwrite")
@@ -45,11 +52,16 @@ def write_by_file(df: DataFrame, path: str, files: Iterable[str] | None = None)
        .partitionBy(FILE_COLUMN)
        .parquet(path))
     if files:
-        present = partitions_present(df.sparkSession, path)
+        files = list(files)
+        if present is None:
+            present = {r[0] for r in df.where(F.col(FILE_COLUMN).isin(*files)).select(FILE_COLUMN).distinct().collect()}
+        present = set(present)
         empty = df.drop(FILE_COLUMN).limit(0)
         for name in files:
             if name not in present:
                 empty.write.mode("overwrite").parquet(f"{path}/{FILE_COLUMN}={escape_partition_value(name)}")
+    if not partitions_present(df.sparkSession, path):
+        df.limit(0).write.mode("overwrite").parquet(f"{path}/{SCHEMA_DIR}")
     return path
 
 
@@ -58,12 +70,12 @@ def unescape_partition_value(text: str) -> str:
 
 
 def partitions_present(spark, path: str) -> set[str]:
-    """The ``source_file`` values that have data files under ``path``.
-
-    Taken from the file listing of the table (no Spark job): a partition
-    written with no rows has no data file.
-    """
-    files = spark.read.parquet(path).inputFiles()
+    """The ``source_file`` values that have data files under ``path``, from
+    the file listing of the table (no Spark job)."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return set()
     marker = f"/{FILE_COLUMN}="
     found = set()
     for f in files:
@@ -79,5 +91,13 @@ def replace_file_partitions(df: DataFrame, path: str, files: Iterable[str]) -> s
 
 
 def read_by_file(spark, path: str) -> DataFrame:
-    """A table written by :func:`write_by_file`, with ``source_file`` back as a column."""
-    return spark.read.option("basePath", path).parquet(path)
+    """A table written by :func:`write_by_file`, with ``source_file`` back as a column.
+
+    A table with no rows has no data files to take a schema from; its schema
+    is then read from the empty file kept in ``_schema`` (a directory name
+    Spark's file listing skips).
+    """
+    try:
+        return spark.read.option("basePath", path).parquet(path)
+    except AnalysisException:
+        return spark.read.parquet(f"{path}/{SCHEMA_DIR}")
