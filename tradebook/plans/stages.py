@@ -30,6 +30,7 @@ from tradebook.operators.validate import rejected_rows, valid_rows
 from tradebook.plans.batch import TradeBatch, gold_tables, rejected_table, requested_datasets, warnings_table
 from tradebook.sinks.database import write_table
 from tradebook.sinks.files import read_by_file, write_by_file, write_parquet
+from tradebook.session import utc_today
 from tradebook.sources.bronze import conform_bronze
 
 GOLD_FORMATS = ("parquet", "database")
@@ -222,7 +223,7 @@ def gold_stage(
     counts = {name: df.count() for name, df in stored.items()}
     if stored:
         bundle = daily_summary_frame({n: stored[n] for n in GOLD_DATASETS if n in stored},
-                                     report_date or dt.date.today())
+                                     report_date or utc_today())
         write_daily_summary(bundle, layout.daily_summary)
     return counts
 

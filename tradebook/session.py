@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 
@@ -51,3 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder under the checkpoint root that no earlier run has used."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def utc_today() -> dt.date:
+    """Today's date in UTC, the default report date of a run."""
+    return dt.datetime.now(dt.timezone.utc).date()
