@@ -124,3 +124,37 @@ def test_database_instants_dates_and_integers(spark):
                                "booking_seq bigint, trade_date date, booked_at timestamp")
     got = [tuple(r) for r in render_as_text(df).orderBy(F.col("booking_seq")).collect()]
     assert got == [("7", "2026-01-05", "2026-01-05 12:09:49.199221"), ("8", None, "2026-01-05 08:07:35")]
+
+
+def test_folder_with_csv_and_workbook_combines_by_name(spark, scratch_dir):
+    from tradebook.plans.bronze_stage import read_directory
+
+    write(scratch_dir, "trades_20260401_tst_000001.csv",
+          STANDARD + "\nTRD-1,2026-04-01,2026-04-03,Ada,Bank,Equity,ABCD,Buy,5000,213.45,USD,BRK,Pending\n")
+    shared = ["trade_id", "side", "WBK-1", "Sell"]
+    rows = ('<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c></row>'
+            '<row r="2"><c r="A2" t="s"><v>2</v></c><c r="B2" t="s"><v>3</v></c></row>')
+    xlsx(os.path.join(scratch_dir, "trades_20260402_wb_00001.xlsx"), [("Trades", rows)], shared)
+    got = {r.trade_id: r for r in read_directory(spark, scratch_dir, csv_pattern="trades_*.csv").collect()}
+    assert set(got) == {"TRD-1", "WBK-1"}
+    assert (got["WBK-1"].source_file, got["WBK-1"].side, got["WBK-1"].trader) == (
+        "trades_20260402_wb_00001.xlsx", "Sell", None)
+    assert got["TRD-1"].broker == "BRK"
+
+
+def test_end_of_day_from_a_csv_folder(spark, scratch_dir):
+    from tradebook.plans.end_of_day import run_end_of_day
+    from tradebook.plans.stages import RejectionGateError
+
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    write(landing, "trades_20260401_tst_000001.csv",
+          STANDARD + "\nTRD-1,2026-04-01,2026-04-03,Ada,Bank,Equity,ABCD,Buy,5000,213.45,USD,BRK,Pending"
+                     "\nTRD-2,2026-04-01,2026-04-03,Ada,Bank,Equity,ABCD,buy,10,2.5,USD,BRK,Pending\n")
+    with pytest.raises(RejectionGateError):
+        run_end_of_day(spark, f"{scratch_dir}/gated", path=landing, pattern="trades_*.csv")
+    result = run_end_of_day(spark, f"{scratch_dir}/run", path=landing, pattern="trades_*.csv",
+                            fail_on_validation_error=False)
+    assert result.summary_row()["valid_count"] == 1 and result.summary_row()["rejected_count"] == 1
+    with pytest.raises(ValueError):
+        run_end_of_day(spark, f"{scratch_dir}/bad", source_type="ftp", path=landing)

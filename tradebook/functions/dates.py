@@ -47,6 +47,41 @@ def parse_datetime(c: str | Column) -> Column:
     return F.when(iso | compact | us, F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds))
 
 
+def date_format_code(text: Column) -> Column:
+    """1 for ISO, 2 for ``yyyyMMdd``, 3 for ``MM/dd/yyyy``, null otherwise (``text`` already trimmed)."""
+    return F.when(text.rlike(ISO_PATTERN), 1).when(text.rlike(COMPACT_PATTERN), 2).when(text.rlike(US_PATTERN), 3)
+
+
+def timestamp_from_parts(text: Column, code: Column) -> Column:
+    """The instant a trimmed date text of a known format names, or null when it is not a real one."""
+    iso, compact, us = code == 1, code == 2, code == 3
+    year = F.when(iso | compact, _int(text, 1, 4)).when(us, _int(text, 7, 4))
+    month = F.when(iso, _int(text, 6, 2)).when(compact, _int(text, 5, 2)).when(us, _int(text, 1, 2))
+    day = F.when(iso, _int(text, 9, 2)).when(compact, _int(text, 7, 2)).when(us, _int(text, 4, 2))
+    has_time = iso & (F.length(text) > 10)
+    hour = F.when(has_time, _int(text, 12, 2)).otherwise(F.lit(0))
+    minute = F.when(has_time, _int(text, 15, 2)).otherwise(F.lit(0))
+    seconds = F.coalesce(
+        F.when(has_time & (F.length(text) > 16), F.substring(text, 18, 12).try_cast("decimal(16,6)")),
+        F.lit(0).cast("decimal(16,6)"),
+    )
+    return F.when(code.isNotNull(), F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds))
+
+
+def with_parsed_dates(df, columns: dict[str, str]):
+    """Add parsed instants to ``df``: ``{output: source column}``.
+
+    Done in three projections (trim, recognise the format, build the
+    instant), so the trimmed text and the format test are computed once per
+    value rather than once per field they feed.
+    """
+    texts = {f"_{out}_text": strip(F.coalesce(F.col(src), F.lit(""))) for out, src in columns.items()}
+    df = df.withColumns(texts)
+    df = df.withColumns({f"_{out}_fmt": date_format_code(F.col(f"_{out}_text")) for out in columns})
+    df = df.withColumns({out: timestamp_from_parts(F.col(f"_{out}_text"), F.col(f"_{out}_fmt")) for out in columns})
+    return df.drop(*texts, *[f"_{out}_fmt" for out in columns])
+
+
 def parse_date(c: str | Column) -> Column:
     """The calendar day of :func:`parse_datetime`; a time part is dropped."""
     return parse_datetime(c).cast("date")

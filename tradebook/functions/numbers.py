@@ -33,6 +33,11 @@ def parse_number(c: str | Column, dtype: DecimalType) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(dtype))
 
 
+def number_from_text(text: Column, dtype: DecimalType) -> Column:
+    """An already trimmed text as an exact decimal, or null."""
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(dtype))
+
+
 def parse_quantity(c: str | Column) -> Column:
     return parse_number(c, QUANTITY_TYPE)
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradebook.operators.pnl import INSTRUMENT_KEYS
+from tradebook.session import checkpoint_root
 
 
 def _qty_sum(side: str) -> Column:
@@ -62,11 +63,6 @@ def net_positions(silver: DataFrame, by: Iterable[str] = ()) -> DataFrame:
                       "trade_count")
 
 
-def latest_trade_date(silver: DataFrame) -> dt.date | None:
-    """The latest trade date among the trades (null dates ignored); one scalar."""
-    return silver.agg(F.max("trade_date").alias("d")).collect()[0]["d"]
-
-
 def position_snapshot(silver: DataFrame, as_of_date: dt.date | None = None, by: Iterable[str] = ()) -> DataFrame:
     """:func:`net_positions` labelled with ``as_of_date``.
 
@@ -75,13 +71,25 @@ def position_snapshot(silver: DataFrame, as_of_date: dt.date | None = None, by:
     With ``by`` columns the default date is the latest within each group.
     """
     by = list(by)
-    net = net_positions(silver, by=by)
     if as_of_date is not None:
-        return net.withColumn("as_of_date", F.lit(as_of_date).cast("date"))
+        return net_positions(silver, by=by).withColumn("as_of_date", F.lit(as_of_date).cast("date"))
     if by:
         latest = silver.groupBy(*by).agg(F.max("trade_date").alias("as_of_date"))
-        return net.join(latest, by, "left")
-    return net.withColumn("as_of_date", F.lit(latest_trade_date(silver)).cast("date"))
+        return net_positions(silver, by=by).join(latest, by, "left")
+    # One pass: the same aggregation keeps each instrument's latest date; the
+    # result (one row per instrument) is checkpointed and the overall latest
+    # date is read from it, so the trades are not aggregated twice.
+    checkpoint_root(silver.sparkSession)
+    keys = list(INSTRUMENT_KEYS)
+    agg = silver.groupBy(*keys).agg(
+        _qty_sum("Buy").alias("buy_qty"),
+        _qty_sum("Sell").alias("sell_qty"),
+        F.count(F.lit(1)).alias("trade_count"),
+        F.max("trade_date").alias("_latest"),
+    ).checkpoint(eager=True)
+    latest = agg.agg(F.max("_latest")).collect()[0][0]
+    return agg.select(*keys, "buy_qty", "sell_qty", (F.col("buy_qty") - F.col("sell_qty")).alias("net_position"),
+                      "trade_count", F.lit(latest).cast("date").alias("as_of_date"))
 
 
 def position_history(silver: DataFrame) -> DataFrame:

@@ -37,8 +37,8 @@ from tradebook.columns import (
     VALID_SIDES,
     WARNING_TAGS,
 )
-from tradebook.functions.dates import parse_datetime
-from tradebook.functions.numbers import parse_price, parse_quantity
+from tradebook.functions.dates import parse_datetime, with_parsed_dates
+from tradebook.functions.numbers import PRICE_TYPE, QUANTITY_TYPE, number_from_text, parse_price, parse_quantity
 from tradebook.functions.text import blank, not_blank, null_as_empty, strip
 from tradebook.operators.joins import lookup_join
 
@@ -157,9 +157,20 @@ def later_ids(bronze: DataFrame, *, order_cols: Iterable[str] = BRONZE_KEY, batc
 
 
 def with_parsed(df: DataFrame) -> DataFrame:
-    """Add the parsed quantity, price and dates if they are not there yet."""
-    missing = {name: make() for name, make in PARSED_COLUMNS.items() if name not in df.columns}
-    return df.withColumns(missing) if missing else df
+    """Add the parsed quantity, price and dates if they are not there yet.
+
+    Numbers are trimmed in one projection and parsed in the next, and dates
+    go through :func:`with_parsed_dates`, so no trimmed text or pattern test
+    is evaluated more than once per value.
+    """
+    if all(name in df.columns for name in PARSED_COLUMNS):
+        return df
+    df = df.withColumns({"_qty_text": strip("quantity"), "_px_text": strip("price")})
+    df = df.withColumns({
+        "_qty": number_from_text(F.col("_qty_text"), QUANTITY_TYPE),
+        "_px": number_from_text(F.col("_px_text"), PRICE_TYPE),
+    }).drop("_qty_text", "_px_text")
+    return with_parsed_dates(df, {"_trade_ts": "trade_date", "_settle_ts": "settlement_date"})
 
 
 def flag_trades(

@@ -29,6 +29,18 @@ def conform_bronze(df: DataFrame) -> DataFrame:
     return df.select(*cols, *extras)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores.
+
+    A table stored as one large row group scans as a single task, and every
+    narrow step after the scan (parsing, rules) would run in that task. Rows
+    carry their own identity (file and line), so a round-robin repartition
+    changes no result. Inputs with enough splits are returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_bronze_table(spark: SparkSession, path: str) -> DataFrame:
     """A stored bronze table (Parquet), such as the parsed lines of landing files."""
-    return conform_bronze(spark.read.parquet(path))
+    return spread(conform_bronze(spark.read.parquet(path)))
