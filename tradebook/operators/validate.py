@@ -13,12 +13,11 @@ A row with any tag is rejected. A valid row may carry warnings:
 is absent from the batch) and ``unknown_asset_class``. Both tag lists are
 kept as comma-joined strings in ``_reject_tags`` and ``_warning_tags``.
 
-Keep-first checks (the two duplicate rules) are written as an aggregation plus
-a join on the row key rather than a window. ``min(struct(order))`` per
-duplicate key is combined map-side, so a key that holds a large share of the
-rows (blank ids, a flood of re-sent copies) never lands in one task; the
-result names the one first row of each key, and joining it back on the unique
-row key cannot skew.
+Keep-first checks (the two duplicate rules) are written as aggregations and
+joins rather than a window (see :func:`later_rows`): a key that holds a large
+share of the rows (blank ids, a flood of re-sent copies) never lands in one
+task, and the rows found to repeat an earlier one are joined back on the
+unique row key.
 """
 
 from __future__ import annotations
@@ -100,14 +99,34 @@ def presence_by_batch(df: DataFrame, batch_cols: list[str], columns: Iterable[st
     )
 
 
-def first_rows(df: DataFrame, key: list[Column], order_cols: list[str], marker: str) -> DataFrame:
-    """The row key of the first row (in ``order_cols`` order) of each ``key`` group, plus a marker."""
-    return (
-        df.groupBy(*key)
-        .agg(F.min(F.struct(*order_cols)).alias("_first"))
-        .select(*[F.col("_first")[c].alias(c) for c in order_cols])
-        .withColumn(marker, F.lit(True))
-    )
+def later_rows(df: DataFrame, key: list[Column], order_cols: list[str], marker: str) -> DataFrame:
+    """Row keys of the rows that repeat an earlier row's ``key`` (in ``order_cols`` order), with a marker.
+
+    Keys are first aggregated to those on two or more rows, each with its
+    first row (``min(struct(order))``, combined map-side, so a key holding a
+    large share of the rows costs one partial row per task). Only rows of
+    those keys are joined to them: adaptive execution broadcasts the repeated
+    keys when they are few and otherwise splits a skewed key's partition. The
+    result, usually a small share of the rows, names every later row.
+    """
+    names = [f"_k{i}" for i in range(len(key))]
+    keyed = df.select(*order_cols, *[k.alias(n) for k, n in zip(key, names)])
+    repeated = (keyed.groupBy(*names)
+                .agg(F.min(F.struct(*order_cols)).alias("_first"), F.count(F.lit(1)).alias("_rows"))
+                .where(F.col("_rows") > 1).drop("_rows"))
+    later = keyed.join(repeated, names).where(F.struct(*order_cols) != F.col("_first"))
+    return later.select(*order_cols, F.lit(True).alias(marker))
+
+
+def copy_key(df: DataFrame, exact_exclude: Iterable[str] = (ROW_COLUMN,), batch_cols: Iterable[str] = ()) -> list[Column]:
+    """Every column but ``exact_exclude``, null read as '' (plus any batch column not among them)."""
+    exact_cols = [c for c in df.columns if c not in set(exact_exclude)]
+    return [null_as_empty(c) for c in exact_cols] + [F.col(c) for c in batch_cols if c not in exact_cols]
+
+
+def id_key(batch_cols: Iterable[str] = ()) -> list[Column]:
+    """The raw trade id (null read as ''), within each batch."""
+    return [*map(F.col, batch_cols), null_as_empty("trade_id")]
 
 
 def content_rules() -> dict[str, Column]:
@@ -141,19 +160,13 @@ def rows_missing_fields(bronze: DataFrame, keep: Iterable[str] = BRONZE_KEY) ->
 
 def later_copies(bronze: DataFrame, *, order_cols: Iterable[str] = BRONZE_KEY, batch_cols: Iterable[str] = (),
                  exact_exclude: Iterable[str] = (ROW_COLUMN,)) -> DataFrame:
-    """Rows equal to an earlier row in every column but ``exact_exclude`` (null equal to '')."""
-    order_cols, batch_cols = list(order_cols), list(batch_cols)
-    exact_cols = [c for c in bronze.columns if c not in set(exact_exclude)]
-    key = [null_as_empty(c).alias(f"_x{i}") for i, c in enumerate(exact_cols)]
-    key += [F.col(c) for c in batch_cols if c not in exact_cols]
-    return bronze.join(first_rows(bronze, key, order_cols, "_first"), order_cols, "left_anti")
+    """Row keys of rows equal to an earlier row in every column but ``exact_exclude`` (null equal to '')."""
+    return later_rows(bronze, copy_key(bronze, exact_exclude, batch_cols), list(order_cols), "_later_copy")
 
 
 def later_ids(bronze: DataFrame, *, order_cols: Iterable[str] = BRONZE_KEY, batch_cols: Iterable[str] = ()) -> DataFrame:
-    """Rows whose raw trade id (null equal to '') already appeared earlier in the batch."""
-    order_cols, batch_cols = list(order_cols), list(batch_cols)
-    key = [*map(F.col, batch_cols), null_as_empty("trade_id").alias("_id")]
-    return bronze.join(first_rows(bronze, key, order_cols, "_first"), order_cols, "left_anti")
+    """Row keys of rows whose raw trade id (null equal to '') already appeared earlier in the batch."""
+    return later_rows(bronze, id_key(batch_cols), list(order_cols), "_later_id")
 
 
 def with_parsed(df: DataFrame) -> DataFrame:
@@ -181,7 +194,7 @@ def flag_trades(
     exact_exclude: Iterable[str] = (ROW_COLUMN,),
     presence: Mapping[str, bool] | None = None,
 ) -> DataFrame:
-    """Tag every bronze row; returns bronze plus parsed values and two tag arrays.
+    """Tag every bronze row; returns bronze plus parsed values and two comma-joined tag lists.
 
     ``order_cols`` must identify a row and give feed order. ``batch_cols``
     splits the input into independent batches (``["source_file"]`` makes each
@@ -192,16 +205,11 @@ def flag_trades(
     """
     order_cols = list(order_cols)
     batch_cols = list(batch_cols)
-    exact_exclude = set(exact_exclude)
-
-    first_of_id = first_rows(bronze, [*map(F.col, batch_cols), null_as_empty("trade_id").alias("_id")],
-                             order_cols, "_first_of_id")
-    exact_cols = [c for c in bronze.columns if c not in exact_exclude]
-    copy_key = [null_as_empty(c).alias(f"_x{i}") for i, c in enumerate(exact_cols)]
-    copy_key += [F.col(c) for c in batch_cols if c not in exact_cols]
-    first_of_copy = first_rows(bronze, copy_key, order_cols, "_first_of_copy")
+    exact_exclude = list(exact_exclude)
 
-    flagged = bronze.join(first_of_id, order_cols, "left").join(first_of_copy, order_cols, "left")
+    repeats_id = later_ids(bronze, order_cols=order_cols, batch_cols=batch_cols)
+    repeats_row = later_copies(bronze, order_cols=order_cols, batch_cols=batch_cols, exact_exclude=exact_exclude)
+    flagged = bronze.join(repeats_id, order_cols, "left").join(repeats_row, order_cols, "left")
 
     if batch_cols:
         flagged = lookup_join(flagged, presence_by_batch(bronze, batch_cols), batch_cols)
@@ -216,8 +224,8 @@ def flag_trades(
 
     flagged = with_parsed(flagged)
     reject = [
-        F.when(F.col("_first_of_copy").isNull(), "exact_duplicate"),
-        F.when(F.col("_first_of_id").isNull(), "duplicate_trade_id"),
+        F.when(F.col("_later_copy").isNotNull(), "exact_duplicate"),
+        F.when(F.col("_later_id").isNotNull(), "duplicate_trade_id"),
     ]
     for c in REQUIRED_COLUMNS:
         reject.append(F.when(~has(c), f"missing_column_{c}").when(blank(c), f"missing_{c}"))
