@@ -139,9 +139,11 @@ def silver_stage(
         with_valid = {r[FILE_COLUMN] for r in per_file if r["valid_count"]}
         with_rejected = {r[FILE_COLUMN] for r in per_file if r["rejected_count"]}
         with_warned = {r[FILE_COLUMN] for r in per_file if r["warning_count"]}
-    write_by_file(clean_trades(valid_rows(flagged), batch.ingested_at), layout.valid_trades, files, with_valid)
-    write_by_file(rejected_table(flagged), layout.rejected_trades, files, with_rejected)
-    write_by_file(warnings_table(flagged), layout.warnings, files, with_warned)
+    # The flagged rows are read back by file, so the three tables need no second rebalance.
+    write_by_file(clean_trades(valid_rows(flagged), batch.ingested_at), layout.valid_trades, files, with_valid,
+                  rebalance=False)
+    write_by_file(rejected_table(flagged), layout.rejected_trades, files, with_rejected, rebalance=False)
+    write_by_file(warnings_table(flagged), layout.warnings, files, with_warned, rebalance=False)
     out = SilverOutputs(
         flagged=flagged,
         valid_trades=read(layout.valid_trades),

@@ -37,20 +37,22 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
 
 
 def write_by_file(df: DataFrame, path: str, files: Iterable[str] | None = None,
-                  present: Iterable[str] | None = None) -> str:
+                  present: Iterable[str] | None = None, rebalance: bool = True) -> str:
     """Write rows partitioned by ``source_file``, replacing only the files present.
 
     Dynamic overwrite replaces the partitions that receive rows. Files listed
     in ``files`` that have no rows in ``df`` get an empty partition written
     explicitly, so a rerun of a file never leaves its stale rows behind.
     ``present`` names the files that do have rows, when the caller already
-    knows; otherwise it is found with one pass over ``source_file``.
+    knows; otherwise it is found with one pass over ``source_file``. Rows
+    read from a table already partitioned by file need no ``rebalance``:
+    each of their splits holds one file's rows.
     """
-    (df.hint("rebalance", FILE_COLUMN)
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(FILE_COLUMN)
-       .parquet(path))
+    rows = df.hint("rebalance", FILE_COLUMN) if rebalance else df
+    (rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(FILE_COLUMN)
+        .parquet(path))
     if files:
         files = list(files)
         if present is None:
