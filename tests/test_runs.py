@@ -159,3 +159,22 @@ def test_operations_cycle_isolates_a_failing_file(spark, scratch_dir):
                         ("/landing/" + bad, "error"), ("/landing/" + bad, "pending")]
     second = operations_cycle(spark, listing(spark), ledger, read_rows, f"{scratch_dir}/run")
     assert second.count() == 0
+
+
+def test_run_narrative_and_flattened_records(spark, scratch_dir):
+    from tradebook.operators.ledger import flatten, narrative
+    from tradebook.plans.ledger import attempt_record
+
+    started = dt.datetime(2026, 4, 1, 22, 15, tzinfo=dt.timezone.utc)
+    records = (attempt_record(spark, "file:/landing/" + A, started, "success",
+                              {"bronze": 1200, "valid": 1100, "rejected": 100, "warnings": 0})
+               .unionByName(attempt_record(spark, "/landing/" + B, started, "error", error="made-up failure"))
+               .unionByName(attempt_record(spark, "/landing/" + B, started, "error", error="made-up failure")))
+    flat = {r.path: r for r in flatten(records).collect()}
+    assert set(flat) == {"/landing/" + A, "/landing/" + B}
+    assert (flat["/landing/" + A].bronze_count, flat["/landing/" + A].reconciliation_passed) == (1200, True)
+    assert flat["/landing/" + A].quality_passed is False and flat["/landing/" + A].empty_tables == "silver_warnings"
+    text = {r.path: r.narrative for r in narrative(records).collect()}
+    assert text["/landing/" + A].startswith(f"{A} processed 2026-04-01 22:15 UTC. 1,200 bronze rows: 1,100 valid")
+    assert "Reconciliation passed." in text["/landing/" + A] and "Empty tables: silver_warnings." in text["/landing/" + A]
+    assert "made-up failure" in text["/landing/" + B] and "retried" in text["/landing/" + B]

@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB that states what each job returns.
+"""DuckDB SQL that states what each job returns (the expected results the tests compare with).
 
 Each constant is one DuckDB query over the input tables registered as views
 under their own names (``feed_rows``, ``landing_files``, ``run_history``,
