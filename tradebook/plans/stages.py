@@ -133,12 +133,12 @@ def silver_stage(
         return df if files is None else df.where(F.col(FILE_COLUMN).isin(*files))
 
     flagged = read(layout.flagged)
-    with_valid = with_rejected = with_warned = None
-    if files is not None:
-        per_file = outcome_counts(flagged, by=[FILE_COLUMN]).collect()
-        with_valid = {r[FILE_COLUMN] for r in per_file if r["valid_count"]}
-        with_rejected = {r[FILE_COLUMN] for r in per_file if r["rejected_count"]}
-        with_warned = {r[FILE_COLUMN] for r in per_file if r["warning_count"]}
+    # The three tables are cut from the flagged rows, so one aggregation gives every count: per file
+    # when the run names its files (a list the caller already holds), else one row for the batch.
+    counts = outcome_counts(flagged, by=[FILE_COLUMN] if files is not None else []).collect()
+    with_valid = {r[FILE_COLUMN] for r in counts if r["valid_count"]} if files is not None else None
+    with_rejected = {r[FILE_COLUMN] for r in counts if r["rejected_count"]} if files is not None else None
+    with_warned = {r[FILE_COLUMN] for r in counts if r["warning_count"]} if files is not None else None
     # The flagged rows are read back by file, so the three tables need no second rebalance.
     write_by_file(clean_trades(valid_rows(flagged), batch.ingested_at), layout.valid_trades, files, with_valid,
                   rebalance=False)
@@ -151,10 +151,10 @@ def silver_stage(
         warnings=read(layout.warnings),
     )
     out.counts = {
-        "bronze": flagged.count(),
-        "valid": out.valid_trades.count(),
-        "rejected": out.rejected_trades.count(),
-        "warnings": out.warnings.count(),
+        "bronze": sum(r["bronze_count"] for r in counts),
+        "valid": sum(r["valid_count"] for r in counts),
+        "rejected": sum(r["rejected_count"] for r in counts),
+        "warnings": sum(r["warning_count"] for r in counts),
     }
     return out
 
