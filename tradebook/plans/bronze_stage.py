@@ -40,20 +40,24 @@ def read_directory(spark: SparkSession, folder: str, csv_pattern: str = "*.csv",
 
 def load_bronze(spark: SparkSession, source_type: str = "csv", path: str | None = None, *,
                 pattern: str | None = None, sheet: str | int = 0, url: str | None = None, query: str | None = None,
-                order_column: str | None = None, options: Mapping[str, str] | None = None) -> DataFrame:
+                order_column: str | None = None, options: Mapping[str, str] | None = None,
+                source_label: str = "database") -> DataFrame:
     """Bronze rows from a configured source.
 
-    Database rows get ``source_file`` null and ``row_no`` from
-    ``order_column`` (the table has no file order of its own).
+    Database rows have no file: ``source_file`` is ``source_label`` and
+    ``row_no`` the ``order_column`` (an insert sequence); without one, rows
+    are numbered in read order, which the stored bronze table then fixes.
     """
     if source_type not in SOURCE_TYPES:
         raise ValueError(f"unknown source type {source_type!r}; expected one of {SOURCE_TYPES}")
     if source_type == "database":
         if not url or not query:
             raise ValueError("a database source needs a connection URL and a query")
-        rows = read_trades_as_text(spark, url, query, properties=options)
-        numbered = rows.withColumn("row_no", F.col(order_column).cast("bigint") if order_column else F.lit(None))
-        return conform_bronze(numbered.withColumn("source_file", F.lit(None).cast("string")))
+        rows = read_trades_as_text(spark, url, query, order_column=order_column,
+                                   num_partitions=spark.sparkContext.defaultParallelism if order_column else None,
+                                   properties=options)
+        number = F.col(order_column).cast("bigint") if order_column else F.monotonically_increasing_id() + 1
+        return conform_bronze(rows.withColumns({"row_no": number, "source_file": F.lit(source_label)}))
     if not path:
         raise ValueError(f"a {source_type} source needs a path")
     folder, name = _split(path)

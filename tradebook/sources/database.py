@@ -80,6 +80,37 @@ def read_query(spark: SparkSession, url: str, query: str, *, properties: Mapping
     return reader.load()
 
 
-def read_trades_as_text(spark: SparkSession, url: str, query: str, **options) -> DataFrame:
-    """A database SELECT as text rows, ready for validation."""
-    return render_as_text(read_query(spark, url, query, **options))
+def column_bounds(spark: SparkSession, url: str, query: str, column: str,
+                  properties: Mapping[str, str] | None = None) -> tuple[int | None, int | None]:
+    """Smallest and largest value of ``column`` in a query's rows (one small query)."""
+    row = read_query(spark, url, f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM ({query}) bounds_query",
+                     properties=properties).first()
+    return (row["lo"], row["hi"]) if row is not None else (None, None)
+
+
+def read_query_in_ranges(spark: SparkSession, url: str, query: str, column: str, num_partitions: int,
+                         properties: Mapping[str, str] | None = None) -> DataFrame:
+    """A query's rows read in ``num_partitions`` parallel ranges of an integer ``column``.
+
+    The bounds are looked up first, so every row falls in some range; an
+    empty result is read with a single query.
+    """
+    lo, hi = column_bounds(spark, url, query, column, properties)
+    if lo is None:
+        return read_query(spark, url, query, properties=properties)
+    return read_query(spark, url, query, properties=properties, partition_column=column, lower_bound=int(lo),
+                      upper_bound=int(hi) + 1, num_partitions=num_partitions)
+
+
+def read_trades_as_text(spark: SparkSession, url: str, query: str, *, order_column: str | None = None,
+                        num_partitions: int | None = None, properties: Mapping[str, str] | None = None) -> DataFrame:
+    """A database SELECT as text rows, ready for validation.
+
+    With ``order_column`` (an integer insert sequence) and ``num_partitions``
+    the rows are read in parallel ranges of that column.
+    """
+    if order_column and num_partitions:
+        rows = read_query_in_ranges(spark, url, query, order_column, num_partitions, properties)
+    else:
+        rows = read_query(spark, url, query, properties=properties)
+    return render_as_text(rows)
