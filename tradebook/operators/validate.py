@@ -40,6 +40,7 @@ from tradebook.functions.dates import parse_datetime, with_parsed_dates
 from tradebook.functions.numbers import PRICE_TYPE, QUANTITY_TYPE, number_from_text, parse_price, parse_quantity
 from tradebook.functions.text import blank, not_blank, null_as_empty, strip
 from tradebook.operators.joins import lookup_join
+from tradebook.sources.bronze import spread
 
 TAG_SEPARATOR = ","
 
@@ -206,6 +207,10 @@ def flag_trades(
     order_cols = list(order_cols)
     batch_cols = list(batch_cols)
     exact_exclude = list(exact_exclude)
+    found = None
+    if not batch_cols:
+        found = dict(presence) if presence is not None else probe_presence(bronze)
+    bronze = spread(bronze)
 
     repeats_id = later_ids(bronze, order_cols=order_cols, batch_cols=batch_cols)
     repeats_row = later_copies(bronze, order_cols=order_cols, batch_cols=batch_cols, exact_exclude=exact_exclude)
@@ -217,8 +222,6 @@ def flag_trades(
         def has(c: str) -> Column:
             return F.col(f"_has_{c}")
     else:
-        found = dict(presence) if presence is not None else probe_presence(bronze)
-
         def has(c: str) -> Column:
             return F.lit(bool(found.get(c, False)))
 
