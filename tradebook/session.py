@@ -37,16 +37,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach. Only when
-    it is unset (a local session, as in tests) is a fresh local folder set.
+    it is unset (a local session, as in tests) is a fresh local folder used.
+    The checkpoint directory of the context is set once, on first use.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="tradebook-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tradebook-"))
+    return (configured or spark.sparkContext.getCheckpointDir()).rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
