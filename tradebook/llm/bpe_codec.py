@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -22,7 +23,8 @@ from pyspark.sql.types import BinaryType, StringType, StructField
 from tradebook.llm.texts import map_texts
 from tradebook.llm.tokenizer_file import ids_of, load_tokenizer, read_tokenizer
 
-CACHED_WORDS = 400_000
+# Words a worker remembers before it starts its cache anew, and the longest of them in bytes.
+CACHED_WORDS = 1_000_000
 CACHED_WORD_BYTES = 64
 NEVER = np.int64(1 << 40)
 # Stands for the end of a word in the matched text; byte-level pieces never hold a line break.
@@ -167,6 +169,12 @@ class BpeCodec:
         return [self.tokenizer.decode(np.frombuffer(e, "<u4").tolist(), skip_special_tokens=False) for e in encoded]
 
 
+@lru_cache(maxsize=1)
+def worker_codec(spec: str) -> BpeCodec:
+    """The codec of this worker process, which keeps its words from task to task."""
+    return BpeCodec(spec)
+
+
 def encode_and_decode(docs: DataFrame, tokenizer_path: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` of ``docs`` with ``token_ids`` and the ``decoded`` text of every row.
 
@@ -179,7 +187,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, keep: tuple[str, ...
     shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def make():
-        codec = BpeCodec(shared.value)
+        codec = worker_codec(shared.value)
 
         def compute(texts: list[str]) -> tuple[pa.Array, pa.Array]:
             ids = codec.encode(texts)
