@@ -20,7 +20,8 @@ from tradebook.llm.shared_storage import stored
 from tradebook.llm.suffix_array import later_windows
 from tradebook.llm.texts import slices
 
-ANCHOR_BYTES = 16
+# Shorter strings recur by chance, and every text that shares one would have to be sorted.
+ANCHOR_BYTES = 32
 # Bytes sorted in one suffix array, unless one anchor's different stretches have more.
 SORTED_BYTES = 1 << 20
 
