@@ -121,8 +121,8 @@ class BpeCodec:
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The tokens of each word. Words with a special token or unusual white space inside go to the library."""
-        together = " ".join(words)
-        if len(together.split()) == len(words) and not any(s in together for s in self.specials):
+        together = "".join(words)
+        if together.split() == [together] and not any(s in " ".join(words) for s in self.specials):
             odd = set()
         else:
             odd = {i for i, w in enumerate(words) if len(w.split()) != 1 or any(s in w for s in self.specials)}

@@ -71,17 +71,18 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document should be read so that small languages get more weight.
 
-    The reviewed documents, those with a row in ``labels``, teach the languages;
-    texts that mix languages belong to several in part.
+    Reviewed documents, which have a row in ``labels``, teach the languages; texts
+    that mix languages belong to several in part.
     """
     docs = read(spark, tables_dir, "documents")
     return source_mixing.document_rates(docs, reviewed(docs, read(spark, tables_dir, "labels")),
                                         keep=("doc_id", "source"))
 
 
-def reviewed(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Text and language of the documents that ``labels`` covers."""
-    return docs.join(labels.select("doc_id"), "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
+def reviewed(docs: DataFrame, labels: DataFrame, rows: int = 20_000) -> DataFrame:
+    """Text and language of at most ``rows`` documents that ``labels`` covers, drawn by a hash of their ids."""
+    drawn = labels.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(rows)
+    return docs.join(F.broadcast(drawn), "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
 from tradebook.llm.components import components
+from tradebook.llm.shared_storage import stored
 from tradebook.llm.texts import map_texts
 
 BITS = 64
@@ -99,7 +100,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, se
     with a repeated id are each returned, with one component. A row without an id takes
     part; its component has a null id only if no member has one.
     """
-    prints = with_fingerprints(docs, shingle_words, seed)
+    prints = stored(with_fingerprints(docs, shingle_words, seed), "fingerprints")
     groups = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     reached = components(close_links(groups.select("fingerprint"), radius)).withColumnsRenamed(
         {"id": "fingerprint", "component_id": "root"})
