@@ -24,15 +24,15 @@ def first(df):
 
 
 def test_net_pnl_by_symbol_is_sell_minus_buy(spark):
-    s = silver(spark, [row(1, quantity="1", price="100"), row(2, side="Sell", quantity="1", price="150")])
+    s = silver(spark, [row(1, quantity="8", price="12.5"), row(2, side="Sell", quantity="3", price="71.20000001")])
     r = first(pnl.pnl_by_symbol(s))
-    assert (float(r.buy_notional), float(r.sell_notional), float(r.total_notional)) == (100.0, 150.0, 250.0)
-    assert float(r.net_pnl) == 50.0 and r.trade_count == 2
+    assert (float(r.buy_notional), float(r.sell_notional), float(r.total_notional)) == (100.0, 213.60000003, 313.60000003)
+    assert str(r.net_pnl) == "113.60000003" and r.trade_count == 2
 
 
-@pytest.mark.parametrize("side,expected", [("Buy", 500.0), ("Sell", -500.0)])
+@pytest.mark.parametrize("side,expected", [("Buy", 287.0), ("Sell", -287.0)])
 def test_net_pnl_by_trader_is_buy_minus_sell(spark, side, expected):
-    r = first(pnl.pnl_by_trader(silver(spark, [row(1, side=side, quantity="5", price="100")])))
+    r = first(pnl.pnl_by_trader(silver(spark, [row(1, side=side, quantity="14", price="20.5")])))
     assert float(r.net_pnl) == expected
 
 
@@ -53,12 +53,12 @@ def test_summary_and_trader_totals_agree_with_symbol_totals(spark):
 
 
 def test_positions_net_and_weighted_prices(spark):
-    rows = [row(1, quantity="100", price="100"), row(2, quantity="200", price="200"),
-            row(3, side="Sell", quantity="800", price="150")]
+    rows = [row(1, quantity="30", price="12"), row(2, quantity="50", price="16"),
+            row(3, side="Sell", quantity="95", price="7.25")]
     r = first(positions.positions_by_trader(silver(spark, rows)))
-    assert (r.buy_qty, r.sell_qty, r.net_position) == (300, 800, -500)
-    assert r.avg_buy_price == pytest.approx(50000 / 300)
-    assert r.avg_sell_price == pytest.approx(150.0)
+    assert (r.buy_qty, r.sell_qty, r.net_position) == (80, 95, -15)
+    assert r.avg_buy_price == pytest.approx(14.5)
+    assert r.avg_sell_price == pytest.approx(7.25)
 
 
 def test_no_sells_gives_null_average_sell_price(spark):

@@ -118,7 +118,7 @@ def test_settlement_before_trade(spark, trade_date, settlement_date, expected):
 
 def test_tags_accumulate_in_rule_order(spark):
     result = flag(spark, [row(1), row(2, trade_id="TRD-001", trader="", side="SELL", quantity="12.5",
-                                    price="x", settlement_date="2026-03-01")])
+                                    price="x", settlement_date="2026-02-02")])
     got = tags(result, 2).split(",")
     assert got == ["duplicate_trade_id", "missing_trader", "invalid_side", "non_numeric_price",
                    "settlement_before_trade_date", "non_integer_quantity"]

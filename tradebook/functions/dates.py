@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tradebook.functions.text import strip
 
-ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
+ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?$"
 COMPACT_PATTERN = r"^\d{8}$"
 US_PATTERN = r"^\d{2}/\d{2}/\d{4}$"
 
@@ -23,28 +23,9 @@ def _int(text: Column, pos: int, length: int) -> Column:
 
 
 def parse_datetime(c: str | Column) -> Column:
-    """Text as a ``timestamp_ntz`` (a date alone is midnight), or null.
-
-    Each format is recognised by one anchored pattern; the fields then sit at
-    fixed positions, so they are cut out with ``substring`` rather than
-    re-running the pattern per field. ``try_make_timestamp_ntz`` refuses days
-    and times that do not exist (2026-02-31, 25:00).
-    """
+    """Text as a ``timestamp_ntz`` (a date alone is midnight), or null."""
     text = strip(F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit("")))
-    iso = text.rlike(ISO_PATTERN)
-    compact = text.rlike(COMPACT_PATTERN)
-    us = text.rlike(US_PATTERN)
-    year = F.when(iso | compact, _int(text, 1, 4)).when(us, _int(text, 7, 4))
-    month = F.when(iso, _int(text, 6, 2)).when(compact, _int(text, 5, 2)).when(us, _int(text, 1, 2))
-    day = F.when(iso, _int(text, 9, 2)).when(compact, _int(text, 7, 2)).when(us, _int(text, 4, 2))
-    has_time = iso & (F.length(text) > 10)
-    hour = F.when(has_time, _int(text, 12, 2)).otherwise(F.lit(0))
-    minute = F.when(has_time, _int(text, 15, 2)).otherwise(F.lit(0))
-    seconds = F.coalesce(
-        F.when(has_time & (F.length(text) > 16), F.substring(text, 18, 12).try_cast("decimal(16,6)")),
-        F.lit(0).cast("decimal(16,6)"),
-    )
-    return F.when(iso | compact | us, F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds))
+    return timestamp_from_parts(text, date_format_code(text))
 
 
 def date_format_code(text: Column) -> Column:
@@ -53,7 +34,10 @@ def date_format_code(text: Column) -> Column:
 
 
 def timestamp_from_parts(text: Column, code: Column) -> Column:
-    """The instant a trimmed date text of a known format names, or null when it is not a real one."""
+    """The instant a trimmed date text of a known format names, or null when it is not a real one.
+
+    The fields sit at fixed positions. Fractions beyond microseconds are cut off.
+    """
     iso, compact, us = code == 1, code == 2, code == 3
     year = F.when(iso | compact, _int(text, 1, 4)).when(us, _int(text, 7, 4))
     month = F.when(iso, _int(text, 6, 2)).when(compact, _int(text, 5, 2)).when(us, _int(text, 1, 2))
@@ -62,7 +46,7 @@ def timestamp_from_parts(text: Column, code: Column) -> Column:
     hour = F.when(has_time, _int(text, 12, 2)).otherwise(F.lit(0))
     minute = F.when(has_time, _int(text, 15, 2)).otherwise(F.lit(0))
     seconds = F.coalesce(
-        F.when(has_time & (F.length(text) > 16), F.substring(text, 18, 12).try_cast("decimal(16,6)")),
+        F.when(has_time & (F.length(text) > 16), F.substring(text, 18, 9).try_cast("decimal(16,6)")),
         F.lit(0).cast("decimal(16,6)"),
     )
     return F.when(code.isNotNull(), F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds))

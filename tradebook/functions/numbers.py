@@ -20,30 +20,36 @@ NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # do not fit and so are not numbers.
 PRICE_TYPE = DecimalType(18, 8)
 # Quantities below 1e18 in magnitude, with room to see a fractional part.
-QUANTITY_TYPE = DecimalType(38, 20)
+QUANTITY_TYPE = DecimalType(37, 19)
 # A whole quantity, as used in notional = quantity x price.
 WHOLE_QUANTITY_TYPE = DecimalType(18, 0)
 # Exact product of a whole quantity and a price.
 NOTIONAL_TYPE = DecimalType(37, 8)
 
 
-def parse_number(c: str | Column, dtype: DecimalType) -> Column:
-    """Trimmed text as an exact decimal, or null when it is not a number or does not fit."""
-    text = strip(c)
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(dtype))
+def number_from_text(text: Column, dtype: DecimalType) -> Column:
+    """An already trimmed text as an exact decimal, or null when it is not a number or does not fit.
 
+    Exponents of four digits and more count as 999, which is as much out of
+    range; taken as written, one such cell would keep a task busy.
+    """
+    usual = F.when(text.rlike(r"[eE][+-]?\d{4}"), F.regexp_replace(text, r"[eE]([+-]?)0*(\d{0,3})\d*$", "e$1$2")).otherwise(text)
+    return F.when(text.rlike(NUMBER_PATTERN), usual.try_cast(dtype))
 
-def number_from_text(text: Column, dtype: DecimalType) -> Column:
-    """An already trimmed text as an exact decimal, or null."""
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(dtype))
+
+def quantity_from_text(text: Column) -> Column:
+    """A trimmed text as a quantity. One too small for its decimal places is the smallest there is, not 0."""
+    value = number_from_text(text, QUANTITY_TYPE)
+    least = F.when(text.startswith("-"), F.lit("-1e-19")).otherwise(F.lit("1e-19")).cast(QUANTITY_TYPE)
+    return F.when((value == 0) & text.rlike("^[^eE]*[1-9]"), least).otherwise(value)
 
 
 def parse_quantity(c: str | Column) -> Column:
-    return parse_number(c, QUANTITY_TYPE)
+    return quantity_from_text(strip(c))
 
 
 def parse_price(c: str | Column) -> Column:
-    return parse_number(c, PRICE_TYPE)
+    return number_from_text(strip(c), PRICE_TYPE)
 
 
 def is_whole(c: Column) -> Column:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradebook.columns import FILE_COLUMN, REJECT_TAGS, WARNING_TAGS
@@ -84,16 +85,15 @@ def reconcile_layers(bronze: DataFrame, valid: DataFrame, rejected: DataFrame, b
 
 
 def table_counts(tables: Mapping[str, DataFrame], allow_empty: Iterable[str] = ()) -> DataFrame:
-    """Row count of each named table, one row per table, with ``empty`` and ``passed`` flags.
+    """``table_name, row_count, is_empty, passed`` of each named table.
 
-    ``passed`` is true on every row when no table outside ``allow_empty`` is empty.
+    ``passed`` is the verdict on all of them: true if no table outside
+    ``allow_empty`` is empty.
     """
-    allow = set(allow_empty)
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-             for name, df in tables.items()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    union = union.withColumn("empty", F.col("row_count") == 0)
-    failing = F.col("empty") & ~F.col("table_name").isin(*allow) if allow else F.col("empty")
-    return union.withColumn("_failing", failing)
+    allow = list(allow_empty)
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+              for name, df in tables.items()]
+    union = reduce(DataFrame.unionByName, counts).withColumn("is_empty", F.col("row_count") == 0)
+    allowed = F.col("table_name").isin(*allow) if allow else F.lit(False)
+    # One row per table, so the window over all of them is small.
+    return union.withColumn("passed", F.every(~F.col("is_empty") | allowed).over(Window.partitionBy(F.lit(0))))

@@ -3,21 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def lookup_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "left",
-                max_broadcast_rows: int | None = None) -> DataFrame:
+def lookup_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "left") -> DataFrame:
     """Join a lookup table onto ``big``.
 
-    By default the size check is left to adaptive execution: the lookup side
+    The size check is left to adaptive execution: the lookup side
     is materialized first, and only if its measured size is under
     ``spark.sql.adaptive.autoBroadcastJoinThreshold`` is it broadcast (so
     ``big`` is not shuffled); otherwise the join stays a shuffle join and
-    AQE splits any skewed partition of ``big``. With ``max_broadcast_rows``
-    the lookup side is counted up front instead and broadcast within that
-    many rows.
+    AQE splits any skewed partition of ``big``.
     """
-    if max_broadcast_rows is not None and small.count() <= max_broadcast_rows:
-        small = F.broadcast(small)
     return big.join(small, on, how)

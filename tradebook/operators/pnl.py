@@ -30,30 +30,29 @@ def _side_sum(side: str, value: str) -> Column:
     return _sum_or_zero(F.when(F.col("side") == side, F.col(value)))
 
 
+def _net(plus: str) -> Column:
+    """Notional of one side less that of the other, summed row by row so that no decimal place is lost."""
+    return _sum_or_zero(F.when(F.col("side") == plus, F.col("notional")).otherwise(-F.col("notional")))
+
+
 def pnl_by_symbol(silver: DataFrame, by: Iterable[str] = ()) -> DataFrame:
     """Per instrument: buy, sell and total notional, net P&L (sell - buy), trade count."""
     keys = [*by, *INSTRUMENT_KEYS]
-    agg = silver.groupBy(*keys).agg(
+    return silver.groupBy(*keys).agg(
         _side_sum("Buy", "notional").alias("buy_notional"),
         _side_sum("Sell", "notional").alias("sell_notional"),
         _sum_or_zero(F.col("notional")).alias("total_notional"),
+        _net("Sell").alias("net_pnl"),
         F.count(F.lit(1)).alias("trade_count"),
     )
-    return agg.select(
-        *keys, "buy_notional", "sell_notional", "total_notional",
-        (F.col("sell_notional") - F.col("buy_notional")).alias("net_pnl"),
-        "trade_count",
-    )
 
 
 def _buy_minus_sell(keys: list[str], silver: DataFrame) -> DataFrame:
-    agg = silver.groupBy(*keys).agg(
+    return silver.groupBy(*keys).agg(
         _sum_or_zero(F.col("notional")).alias("total_notional"),
-        _side_sum("Buy", "notional").alias("_buy"),
-        _side_sum("Sell", "notional").alias("_sell"),
+        _net("Buy").alias("net_pnl"),
         F.count(F.lit(1)).alias("trade_count"),
     )
-    return agg.select(*keys, "total_notional", (F.col("_buy") - F.col("_sell")).alias("net_pnl"), "trade_count")
 
 
 def pnl_by_trader(silver: DataFrame, by: Iterable[str] = ()) -> DataFrame:

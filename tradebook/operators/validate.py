@@ -37,7 +37,7 @@ from tradebook.columns import (
     WARNING_TAGS,
 )
 from tradebook.functions.dates import parse_datetime, with_parsed_dates
-from tradebook.functions.numbers import PRICE_TYPE, QUANTITY_TYPE, number_from_text, parse_price, parse_quantity
+from tradebook.functions.numbers import PRICE_TYPE, number_from_text, parse_price, parse_quantity, quantity_from_text
 from tradebook.functions.text import blank, not_blank, null_as_empty, strip
 from tradebook.operators.joins import lookup_join
 from tradebook.sources.bronze import spread
@@ -181,7 +181,7 @@ def with_parsed(df: DataFrame) -> DataFrame:
         return df
     df = df.withColumns({"_qty_text": strip("quantity"), "_px_text": strip("price")})
     df = df.withColumns({
-        "_qty": number_from_text(F.col("_qty_text"), QUANTITY_TYPE),
+        "_qty": quantity_from_text(F.col("_qty_text")),
         "_px": number_from_text(F.col("_px_text"), PRICE_TYPE),
     }).drop("_qty_text", "_px_text")
     return with_parsed_dates(df, {"_trade_ts": "trade_date", "_settle_ts": "settlement_date"})

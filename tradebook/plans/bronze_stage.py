@@ -19,21 +19,32 @@ from tradebook.sources.database import read_trades_as_text
 from tradebook.sources.landing_csv import read_landing_csv
 from tradebook.sources.workbooks import read_xlsx_cells, workbook_bronze
 
+# Paths with these endings are files; any other path is a folder, dots or not.
+FILE_SUFFIXES = (".csv", ".xlsx", ".xlsm")
 SOURCE_TYPES = ("csv", "excel", "database")
 
 
 def _split(path: str) -> tuple[str, str | None]:
     """A folder and a name pattern: a single file becomes its folder plus its own name."""
-    if os.path.splitext(path)[1]:
+    if os.path.splitext(path)[1].lower() in FILE_SUFFIXES:
         return os.path.dirname(path) or ".", os.path.basename(path)
     return path, None
 
 
 def read_directory(spark: SparkSession, folder: str, csv_pattern: str = "*.csv", workbook_pattern: str = "*.xlsx",
-                   sheet: str | int = 0) -> DataFrame:
-    """CSV files and workbooks of one folder, combined by column name (missing columns null)."""
-    csv_rows = read_landing_csv(spark, folder, csv_pattern)
+                   sheet: str | int = 0, multi_line: bool = True) -> DataFrame:
+    """CSV files and workbooks of one folder, combined by column name (missing columns null).
+
+    Raises FileNotFoundError if the folder holds neither.
+    """
+    workbooks = spark.read.format("binaryFile").option("pathGlobFilter", workbook_pattern).load(folder).inputFiles()
+    if not workbooks:
+        return read_landing_csv(spark, folder, csv_pattern, multi_line)
     cells = read_xlsx_cells(spark, folder, workbook_pattern)
+    try:
+        csv_rows = read_landing_csv(spark, folder, csv_pattern, multi_line)
+    except FileNotFoundError:
+        return conform_bronze(workbook_bronze(cells, sheet))
     return conform_bronze(csv_rows.unionByName(conform_bronze(workbook_bronze(cells, sheet)),
                                                allowMissingColumns=True))
 
@@ -41,9 +52,12 @@ def read_directory(spark: SparkSession, folder: str, csv_pattern: str = "*.csv",
 def load_bronze(spark: SparkSession, source_type: str = "csv", path: str | None = None, *,
                 pattern: str | None = None, sheet: str | int = 0, url: str | None = None, query: str | None = None,
                 order_column: str | None = None, options: Mapping[str, str] | None = None,
-                source_label: str = "database") -> DataFrame:
+                source_label: str = "database", multi_line: bool = True) -> DataFrame:
     """Bronze rows from a configured source.
 
+    A CSV folder without a ``pattern`` may hold workbooks too. Quoted cells may
+    hold line breaks unless ``multi_line`` is off, which lets large files be split.
+
     Database rows have no file: ``source_file`` is ``source_label`` and
     ``row_no`` the ``order_column`` (an insert sequence); without one, rows
     are numbered in read order, which the stored bronze table then fixes.
@@ -62,5 +76,7 @@ def load_bronze(spark: SparkSession, source_type: str = "csv", path: str | None
         raise ValueError(f"a {source_type} source needs a path")
     folder, name = _split(path)
     if source_type == "csv":
-        return read_landing_csv(spark, folder, pattern or name or "*.csv")
+        if not (pattern or name):
+            return read_directory(spark, folder, sheet=sheet, multi_line=multi_line)
+        return read_landing_csv(spark, folder, pattern or name, multi_line)
     return conform_bronze(workbook_bronze(read_xlsx_cells(spark, folder, pattern or name or "*.xlsx"), sheet))

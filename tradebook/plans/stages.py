@@ -180,15 +180,22 @@ def daily_summary_frame(tables: Mapping[str, DataFrame], report_date: dt.date) -
     return union
 
 
-def write_daily_summary(bundle: DataFrame, path: str) -> str:
-    """Store the bundle by report date and dataset, replacing only that date's partitions."""
-    (bundle.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_date", "dataset")
-        .parquet(path))
+def write_daily_summary(bundle: DataFrame, path: str, report_date: dt.date) -> str:
+    """Store the bundle of one report date by dataset, replacing all that the date had."""
+    (bundle.drop("report_date").write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("dataset")
+        .parquet(f"{path}/report_date={report_date}"))
     return path
 
 
+def read_daily_summary(spark: SparkSession, path: str, report_date: dt.date) -> DataFrame:
+    """The stored bundle of one report date; no rows if the date had no valid trade."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in DAILY_SUMMARY_COLUMNS)
+    stored = spark.read.schema(schema).parquet(path).where(F.col("report_date") == F.lit(report_date))
+    return stored.select(*[name for name, _ in DAILY_SUMMARY_COLUMNS])
+
+
 def gold_stage(
     spark: SparkSession,
     silver: DataFrame,
@@ -224,9 +231,9 @@ def gold_stage(
             stored[name] = df
     counts = {name: df.count() for name, df in stored.items()}
     if stored:
-        bundle = daily_summary_frame({n: stored[n] for n in GOLD_DATASETS if n in stored},
-                                     report_date or utc_today())
-        write_daily_summary(bundle, layout.daily_summary)
+        report_date = report_date or utc_today()
+        bundle = daily_summary_frame({n: stored[n] for n in GOLD_DATASETS if n in stored}, report_date)
+        write_daily_summary(bundle, layout.daily_summary, report_date)
     return counts
 
 

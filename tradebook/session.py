@@ -41,6 +41,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     The checkpoint directory of the context is set once, on first use.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not (configured or spark.sparkContext.getCheckpointDir() or spark.sparkContext.master.startswith("local")):
+        raise ValueError("spark.checkpoint.dir must name a folder that all machines of the cluster share")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tradebook-"))
     return (configured or spark.sparkContext.getCheckpointDir()).rstrip("/")

@@ -38,11 +38,12 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
 
 def write_by_file(df: DataFrame, path: str, files: Iterable[str] | None = None,
                   present: Iterable[str] | None = None, rebalance: bool = True) -> str:
-    """Write rows partitioned by ``source_file``, replacing only the files present.
+    """Write rows partitioned by ``source_file``, replacing the whole table or only ``files``.
 
-    Dynamic overwrite replaces the partitions that receive rows. Files listed
-    in ``files`` that have no rows in ``df`` get an empty partition written
-    explicitly, so a rerun of a file never leaves its stale rows behind.
+    Without ``files`` the rows are the whole table: partitions of an earlier
+    run go, also those of files that have no rows any more. With ``files``,
+    dynamic overwrite replaces the partitions that receive rows, and listed
+    files without rows in ``df`` get an empty partition written explicitly.
     ``present`` names the files that do have rows, when the caller already
     knows; otherwise it is found with one pass over ``source_file``. Rows
     read from a table already partitioned by file need no ``rebalance``:
@@ -50,7 +51,7 @@ def write_by_file(df: DataFrame, path: str, files: Iterable[str] | None = None,
     """
     rows = df.hint("rebalance", FILE_COLUMN) if rebalance else df
     (rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if files is None else "dynamic")
         .partitionBy(FILE_COLUMN)
         .parquet(path))
     if files:

@@ -27,8 +27,8 @@ from tradebook.functions.text import strip
 from tradebook.operators.joins import lookup_join
 from tradebook.sources.bronze import conform_bronze
 
-# Positional columns read per line; header columns beyond this are not read.
-DEFAULT_WIDTH = 64
+# Positional columns read per line of a stream, whose files are not known beforehand.
+DEFAULT_WIDTH = 256
 
 # Options that keep CSV text exactly as written: doubled quotes inside quoted
 # values, no trimming, and an empty field kept apart from a missing one.
@@ -57,8 +57,15 @@ def with_file_fields(lines: DataFrame, file_name: Column | None = None) -> DataF
     )
 
 
-def read_lines(spark: SparkSession, folder: str, pattern: str = TRADE_FILE_GLOB, width: int = DEFAULT_WIDTH,
-               multi_line: bool = False) -> DataFrame:
+def widest_header(spark: SparkSession, folder: str, pattern: str = TRADE_FILE_GLOB) -> int:
+    """Number of columns of the file with the most. Raises FileNotFoundError if no file matches."""
+    headers = landing_headers(spark, folder, pattern)
+    if not headers.inputFiles():
+        raise FileNotFoundError(f"no file matches {pattern} in {folder}")
+    return headers.agg(F.max(F.size(F.split("header_line", ",")))).first()[0] or 1
+
+
+def read_lines(spark: SparkSession, folder: str, pattern: str, width: int, multi_line: bool = False) -> DataFrame:
     """Every line of the matching files, positionally, with file fields (batch)."""
     reader = spark.read.schema(positional_schema(width)).options(**CSV_TEXT_OPTIONS)
     reader = reader.option("pathGlobFilter", pattern).option("multiLine", str(multi_line).lower())
@@ -99,13 +106,13 @@ def lines_to_bronze(lines: DataFrame, width: int = DEFAULT_WIDTH, extra_names: I
     A column absent from a file's header is null on its rows; an empty cell
     of a present column is ''. Standard columns come first, then ``notes``,
     then any other header names (collected from the headers unless
-    ``extra_names`` is given). Blank lines are skipped but still counted.
+    ``extra_names`` is given). A record whose cells are all empty is a row;
+    a line without any character is not read.
     """
     numbered = number_lines(lines)
     headers = file_headers(numbered, width)
     positions = [F.col(f"_c{i}") for i in range(width)]
-    body = numbered.where((F.col("_line") > 1) & F.coalesce(*positions).isNotNull())
-    body = body.select("_path", "_file", "_line", F.array(*positions).alias("_values"))
+    body = numbered.where(F.col("_line") > 1).select("_path", "_file", "_line", F.array(*positions).alias("_values"))
     joined = lookup_join(body, headers.drop("_file"), ["_path"])
     standard = [*TRADE_COLUMNS, NOTES_COLUMN]
     if extra_names is None:
@@ -118,9 +125,14 @@ def lines_to_bronze(lines: DataFrame, width: int = DEFAULT_WIDTH, extra_names: I
     return conform_bronze(joined.select(*cols))
 
 
-def read_landing_csv(spark: SparkSession, folder: str, pattern: str = TRADE_FILE_GLOB, width: int = DEFAULT_WIDTH,
+def read_landing_csv(spark: SparkSession, folder: str, pattern: str = TRADE_FILE_GLOB,
                      multi_line: bool = False) -> DataFrame:
-    """Bronze rows of every landing CSV file in ``folder`` matching ``pattern``."""
+    """Bronze rows of every landing CSV file in ``folder`` matching ``pattern``, with all columns of all headers.
+
+    ``multi_line`` allows line breaks in quoted cells; a file is then read by one
+    task. Raises FileNotFoundError if no file matches.
+    """
+    width = widest_header(spark, folder, pattern)
     return lines_to_bronze(read_lines(spark, folder, pattern, width, multi_line), width)
 
 
