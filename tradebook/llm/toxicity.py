@@ -15,6 +15,7 @@ from tradebook.llm.texts import map_texts
 
 # The classifier learns from at most so many labelled documents of each class, drawn by a hash of their ids.
 ROWS_PER_CLASS = 6000
+LEAST_FOR_CUT = 20
 
 
 @dataclass
@@ -47,8 +48,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_
 
     At most ``rows_per_class`` documents of each class are used, whole. A fifth of
     them is kept from training and sets the thresholds: one for all languages, at
-    which the score is 0.5, and one for each language with at least 20 documents
-    of either class there. Rows without an id, label or text are left out. Without
+    which the score is 0.5, and one for each language. A threshold takes 20 documents
+    of either class; with fewer, the classifier's own even odds stand. Rows without an id, label or text are left out. Without
     documents of both classes the model scores every text 0.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").alias("__toxic"))
@@ -77,11 +78,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_
         network = TextCnn(seed=seed).fit([w for w, a in zip(words, aside, strict=True) if not a], toxic[~aside], seed=seed)
     apart = np.flatnonzero(aside)
     logits, truth = network.logits([words[i] for i in apart]), toxic[apart]
-    model = ToxicityModel(network, best_cut(logits, truth))
+    enough = min(truth.sum(), (1 - truth).sum()) >= LEAST_FOR_CUT
+    model = ToxicityModel(network, best_cut(logits, truth) if enough else 0.0)
     scores = model.scores([words[i] for i in apart])
     for language in sorted(set(languages[apart].tolist())):
         own = languages[apart] == language
-        if min(truth[own].sum(), (1 - truth[own]).sum()) >= 20:
+        if min(truth[own].sum(), (1 - truth[own]).sum()) >= LEAST_FOR_CUT:
             model.thresholds[language] = best_cut(scores[own], truth[own])
     return model
 
