@@ -24,7 +24,7 @@ from tradebook.llm.texts import map_texts
 from tradebook.llm.tokenizer_file import ids_of, load_tokenizer, read_tokenizer
 
 # Words a worker remembers before it starts its cache anew, and the longest of them in bytes.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 CACHED_WORD_BYTES = 64
 NEVER = np.int64(1 << 40)
 # Stands for the end of a word in the matched text; byte-level pieces never hold a line break.
