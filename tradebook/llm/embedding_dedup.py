@@ -24,7 +24,8 @@ BLOCK_DIMENSIONS = 8
 # Rotated components are rounded to whole multiples of 1 / GRID. Squared distances of them are exact in
 # single precision, so every task finds the same blocks near.
 GRID = 1024
-ROWS_PER_CELL = 4096
+# Small cells send each vector to many neighbours, large ones compare more pairs.
+ROWS_PER_CELL = 16384
 # Vectors from which the cells of the range join are laid out. They only balance the work.
 LAYOUT_ROWS = 8192
 
@@ -92,8 +93,11 @@ class RangeJoin:
 
     def near(self, block: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Which rows of ``a`` and ``b`` are within the budget of a block."""
-        x, y = a[:, self.blocks[block]].astype(np.float32), b[:, self.blocks[block]].astype(np.float32)
-        return (x ** 2).sum(1)[:, None] + (y ** 2).sum(1) - 2 * (x @ y.T) <= self.budgets[block]
+        x, y = a[:, self.blocks[block]], b[:, self.blocks[block]]
+        # One product gives the squared distances: the squares stand beside the components.
+        left = np.column_stack([-2 * x, (x ** 2).sum(1), np.ones(len(x))]).astype(np.float32)
+        right = np.column_stack([y, np.ones(len(y)), (y ** 2).sum(1)]).astype(np.float32)
+        return left @ right.T <= np.float32(self.budgets[block])
 
     def linked(self, block: int, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Positions of linked rows of ``a`` and ``b`` for which ``block`` is the first one near."""
@@ -157,7 +161,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     dealt = distinct.select("node", "copies", "embedding").mapInArrow(
         visits, f"block int, cell int, home boolean, node long, copies long, embedding {kind}")
     # A full cell is cut into parts, and every part of its own rows meets every part of its visitors.
-    sizes = dealt.groupBy("block", "cell").agg(F.ceil(F.count("*") / (4 * ROWS_PER_CELL)).cast("int").alias("parts"))
+    sizes = dealt.groupBy("block", "cell").agg(F.ceil(F.count("*") / (2 * ROWS_PER_CELL)).cast("int").alias("parts"))
     # There are few cells, whatever the number of vectors: the layout rows bound them.
     placed = dealt.join(F.broadcast(sizes), ["block", "cell"]).withColumn(
         "part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
