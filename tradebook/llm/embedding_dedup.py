@@ -161,7 +161,9 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     dealt = distinct.select("node", "copies", "embedding").mapInArrow(
         visits, f"block int, cell int, home boolean, node long, copies long, embedding {kind}")
     # A full cell is cut into parts, and every part of its own rows meets every part of its visitors.
-    sizes = dealt.groupBy("block", "cell").agg(F.ceil(F.count("*") / (2 * ROWS_PER_CELL)).cast("int").alias("parts"))
+    seen = distinct.select("node", "copies", "embedding").mapInArrow(
+        lambda batches: (b.select(["block", "cell"]) for b in visits(batches)), "block int, cell int")
+    sizes = seen.groupBy("block", "cell").agg(F.ceil(F.count("*") / (2 * ROWS_PER_CELL)).cast("int").alias("parts"))
     # There are few cells, whatever the number of vectors: the layout rows bound them.
     placed = dealt.join(F.broadcast(sizes), ["block", "cell"]).withColumn(
         "part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
