@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from builders import bronze, row
+from builders import GOOD_ROW, bronze, row
 from tradebook.operators.audit import reconcile_layers
 from tradebook.plans.cycle import dry_run_cycle, operations_cycle
 from tradebook.plans.ledger import RunLedger
@@ -178,3 +178,33 @@ def test_run_narrative_and_flattened_records(spark, scratch_dir):
     assert text["/landing/" + A].startswith(f"{A} processed 2026-04-01 22:15 UTC. 1,200 bronze rows: 1,100 valid")
     assert "Reconciliation passed." in text["/landing/" + A] and "Empty tables: silver_warnings." in text["/landing/" + A]
     assert "made-up failure" in text["/landing/" + B] and "retried" in text["/landing/" + B]
+
+
+def test_streamed_files_are_known_to_the_cycle_and_a_bad_one_marks_only_itself(spark, scratch_dir, monkeypatch):
+    from tradebook.operators.ledger import new_files
+    from tradebook.streaming.file_stream import LandingStream
+
+    bad = "trades_20260403_tst_000003.csv"
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    names = [c for c in GOOD_ROW if c != "notes"]
+    for name in (A, B, bad):
+        with open(f"{landing}/{name}", "w") as out:
+            out.write(",".join(names) + "\n" + ",".join(GOOD_ROW[c] for c in names) + "\n")
+    process = LandingStream._process_files
+
+    def fail_on_bad(self, lines, files):
+        if bad in files:
+            raise OSError("made-up failure for the test")
+        process(self, lines, files)
+
+    monkeypatch.setattr(LandingStream, "_process_files", fail_on_bad)
+    ledger = RunLedger(spark, f"{scratch_dir}/ledger")
+    stream = LandingStream(spark, landing, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint", ledger=ledger)
+    stream.run_available()
+    listed = spark.createDataFrame([(f"{landing}/{n}", n) for n in (A, B, bad)], "path string, file_name string")
+    known = {r.file_name: r.processed for r in new_files(listed, ledger.records()).collect()}
+    assert known == {A: True, B: True, bad: False}
+    assert {r.source_file for r in stream.file_counts().collect()} == {A, B}
+    statuses = sorted((os.path.basename(r.source_file), r.status) for r in ledger.records().collect())
+    assert statuses == [(A, "pending"), (A, "success"), (B, "pending"), (B, "success"), (bad, "error"), (bad, "pending")]

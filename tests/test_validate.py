@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from builders import bronze, plan_text, row
 from tradebook.columns import REJECT_TAGS, WARNING_TAGS
 from tradebook.functions.formatting import reject_text
-from tradebook.operators.validate import REJECT_TAG_ORDER, later_copies, later_ids, rows_breaking
+from tradebook.operators.validate import PRESENCE_COLUMNS, REJECT_TAG_ORDER, later_copies, later_ids, rows_breaking
 from tradebook.plans.batch import TradeBatch
 
 
@@ -186,3 +188,31 @@ def test_flagging_plan_has_no_window_and_no_python(spark):
     assert "Window" not in plan
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_node not in plan
+
+
+def test_duplicate_checks_move_whole_rows_once(spark):
+    """With no broadcast to hide a shuffle, only the join back carries the text columns."""
+    settings = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {s: spark.conf.get(s, None) for s in settings}
+    for s in settings:
+        spark.conf.set(s, "-1")
+    try:
+        df = bronze(spark, [row(n) for n in range(1, 40)])
+        plan = plan_text(TradeBatch(df, presence=dict.fromkeys(PRESENCE_COLUMNS, True)).flagged)
+    finally:
+        for s, value in before.items():
+            spark.conf.unset(s) if value is None else spark.conf.set(s, value)
+    exchanges = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*?)\), ", plan, re.M)
+    assert exchanges
+    assert sum("counterparty#" in carried for carried, _ in exchanges) == 1
+    assert not any("counterparty" in key or "price" in key for _, key in exchanges)
+
+
+def test_copies_are_told_apart_from_amended_rows_of_the_same_id(spark):
+    rows = [row(1, trade_id=""), row(2, trade_id=None), row(3, trade_id="", price="9"), row(4, trade_id="", price="9"),
+            row(5, trader="ab", counterparty="c", trade_id="X"), row(6, trader="a", counterparty="bc", trade_id="X")]
+    flagged = flag(spark, rows)
+    got = {n: tags(flagged, n).split(",")[:2] for n in range(1, 7)}
+    assert got[2] == ["exact_duplicate", "duplicate_trade_id"] and got[4] == got[2]
+    assert got[3][0] == "duplicate_trade_id" and got[6] == ["duplicate_trade_id"]
+    assert got[1] == ["missing_trade_id"] and got[5] == [""]

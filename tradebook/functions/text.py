@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,3 +51,12 @@ def not_blank(c: str | Column) -> Column:
 def null_as_empty(c: str | Column) -> Column:
     """Raw text with null read as the empty string, for exact comparisons."""
     return F.coalesce(_col(c).cast("string"), F.lit(""))
+
+
+def text_digest(columns: Iterable[str]) -> Column:
+    """SHA-256 of the columns' texts (null read as ''), each preceded by its length so that none runs into the next.
+
+    Rows with equal digests have equal texts, so a digest stands for wide rows in a shuffle.
+    """
+    texts = [null_as_empty(c) for c in columns]
+    return F.sha2(F.concat(*[part for t in texts for part in (F.length(t).cast("string"), F.lit(":"), t)]), 256)

@@ -35,8 +35,8 @@ def _net(plus: str) -> Column:
     return _sum_or_zero(F.when(F.col("side") == plus, F.col("notional")).otherwise(-F.col("notional")))
 
 
-def pnl_by_symbol(silver: DataFrame, by: Iterable[str] = ()) -> DataFrame:
-    """Per instrument: buy, sell and total notional, net P&L (sell - buy), trade count."""
+def pnl_by_symbol(silver: DataFrame, by: Iterable[str] = (), extra: Iterable[Column] = ()) -> DataFrame:
+    """Per instrument: buy, sell and total notional, net P&L (sell - buy), trade count, and any ``extra`` aggregates."""
     keys = [*by, *INSTRUMENT_KEYS]
     return silver.groupBy(*keys).agg(
         _side_sum("Buy", "notional").alias("buy_notional"),
@@ -44,6 +44,7 @@ def pnl_by_symbol(silver: DataFrame, by: Iterable[str] = ()) -> DataFrame:
         _sum_or_zero(F.col("notional")).alias("total_notional"),
         _net("Sell").alias("net_pnl"),
         F.count(F.lit(1)).alias("trade_count"),
+        *extra,
     )
 
 

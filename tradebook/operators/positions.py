@@ -20,6 +20,11 @@ def _qty_sum(side: str) -> Column:
     return F.coalesce(F.sum(F.when(F.col("side") == side, F.col("quantity"))), F.lit(0).cast("bigint"))
 
 
+def bought_and_sold() -> list[Column]:
+    """Aggregates for the bought and the sold quantity."""
+    return [_qty_sum("Buy").alias("buy_qty"), _qty_sum("Sell").alias("sell_qty")]
+
+
 def _weighted_price(side: str) -> Column:
     """sum(quantity x price) / sum(quantity) over one side; null when that side has no trades.
 
@@ -35,8 +40,7 @@ def positions_by_trader(silver: DataFrame) -> DataFrame:
     """Per instrument and trader: bought, sold and net quantity, weighted prices, trade count."""
     keys = [*INSTRUMENT_KEYS, "trader"]
     agg = silver.groupBy(*keys).agg(
-        _qty_sum("Buy").alias("buy_qty"),
-        _qty_sum("Sell").alias("sell_qty"),
+        *bought_and_sold(),
         _weighted_price("Buy").alias("avg_buy_price"),
         _weighted_price("Sell").alias("avg_sell_price"),
         F.count(F.lit(1)).alias("trade_count"),
@@ -55,35 +59,28 @@ def net_positions(silver: DataFrame, by: Iterable[str] = ()) -> DataFrame:
     """
     keys = [*by, *INSTRUMENT_KEYS]
     agg = silver.groupBy(*keys).agg(
-        _qty_sum("Buy").alias("buy_qty"),
-        _qty_sum("Sell").alias("sell_qty"),
+        *bought_and_sold(),
         F.count(F.lit(1)).alias("trade_count"),
     )
     return agg.select(*keys, "buy_qty", "sell_qty", (F.col("buy_qty") - F.col("sell_qty")).alias("net_position"),
                       "trade_count")
 
 
-def position_snapshot(silver: DataFrame, as_of_date: dt.date | None = None, by: Iterable[str] = ()) -> DataFrame:
+def position_snapshot(silver: DataFrame, as_of_date: dt.date | None = None) -> DataFrame:
     """:func:`net_positions` labelled with ``as_of_date``.
 
     The date defaults to the latest trade date. It is only a label: later
     trades are not removed; filter silver first for a true point in time.
-    With ``by`` columns the default date is the latest within each group.
     """
-    by = list(by)
     if as_of_date is not None:
-        return net_positions(silver, by=by).withColumn("as_of_date", F.lit(as_of_date).cast("date"))
-    if by:
-        latest = silver.groupBy(*by).agg(F.max("trade_date").alias("as_of_date"))
-        return net_positions(silver, by=by).join(latest, by, "left")
+        return net_positions(silver).withColumn("as_of_date", F.lit(as_of_date).cast("date"))
     # One pass: the same aggregation keeps each instrument's latest date; the
     # result (one row per instrument) is checkpointed and the overall latest
     # date is read from it, so the trades are not aggregated twice.
     checkpoint_root(silver.sparkSession)
     keys = list(INSTRUMENT_KEYS)
     agg = silver.groupBy(*keys).agg(
-        _qty_sum("Buy").alias("buy_qty"),
-        _qty_sum("Sell").alias("sell_qty"),
+        *bought_and_sold(),
         F.count(F.lit(1)).alias("trade_count"),
         F.max("trade_date").alias("_latest"),
     ).checkpoint(eager=True)

@@ -14,7 +14,7 @@ is absent from the batch) and ``unknown_asset_class``. Both tag lists are
 kept as comma-joined strings in ``_reject_tags`` and ``_warning_tags``.
 
 Keep-first checks (the two duplicate rules) are written as aggregations and
-joins rather than a window (see :func:`later_rows`): a key that holds a large
+joins rather than a window (see :func:`repeat_marks`): a key that holds a large
 share of the rows (blank ids, a flood of re-sent copies) never lands in one
 task, and the rows found to repeat an earlier one are joined back on the
 unique row key.
@@ -38,7 +38,7 @@ from tradebook.columns import (
 )
 from tradebook.functions.dates import parse_datetime, with_parsed_dates
 from tradebook.functions.numbers import PRICE_TYPE, number_from_text, parse_price, parse_quantity, quantity_from_text
-from tradebook.functions.text import blank, not_blank, null_as_empty, strip
+from tradebook.functions.text import blank, not_blank, null_as_empty, strip, text_digest
 from tradebook.operators.joins import lookup_join
 from tradebook.sources.bronze import spread
 
@@ -119,10 +119,10 @@ def later_rows(df: DataFrame, key: list[Column], order_cols: list[str], marker:
     return later.select(*order_cols, F.lit(True).alias(marker))
 
 
-def copy_key(df: DataFrame, exact_exclude: Iterable[str] = (ROW_COLUMN,), batch_cols: Iterable[str] = ()) -> list[Column]:
-    """Every column but ``exact_exclude``, null read as '' (plus any batch column not among them)."""
-    exact_cols = [c for c in df.columns if c not in set(exact_exclude)]
-    return [null_as_empty(c) for c in exact_cols] + [F.col(c) for c in batch_cols if c not in exact_cols]
+def copy_digest(df: DataFrame, exact_exclude: Iterable[str] = (ROW_COLUMN,), batch_cols: Iterable[str] = ()) -> Column:
+    """A digest of every column but ``exact_exclude`` (plus any batch column among them); see :func:`text_digest`."""
+    excluded = set(exact_exclude) - set(batch_cols)
+    return text_digest(c for c in df.columns if c not in excluded)
 
 
 def id_key(batch_cols: Iterable[str] = ()) -> list[Column]:
@@ -130,6 +130,29 @@ def id_key(batch_cols: Iterable[str] = ()) -> list[Column]:
     return [*map(F.col, batch_cols), null_as_empty("trade_id")]
 
 
+def repeat_marks(df: DataFrame, order_cols: list[str], batch_cols: Iterable[str] = (),
+                 exact_exclude: Iterable[str] = (ROW_COLUMN,)) -> DataFrame:
+    """Row keys of the rows whose trade id appeared earlier, with ``_later_copy``: whether the whole row did.
+
+    A copy repeats its row's trade id, so copies are looked for only among the
+    rows of repeated ids, by a digest of their columns. No step moves more of a
+    row than its key, its id and that digest.
+    """
+    key = id_key(batch_cols)
+    names = [f"_k{i}" for i in range(len(key))]
+    ids = [k.alias(n) for k, n in zip(key, names)]
+    order = F.struct(*order_cols)
+    repeated = (df.select(*order_cols, *ids).groupBy(*names)
+                .agg(F.min(order).alias("_first"), F.count(F.lit(1)).alias("_rows"))
+                .where(F.col("_rows") > 1).drop("_rows"))
+    rows = df.select(*order_cols, *ids, copy_digest(df, exact_exclude, batch_cols).alias("_content")).join(
+        repeated, names).select(*order_cols, "_content", (order != F.col("_first")).alias("_later"))
+    copies = (rows.groupBy("_content").agg(F.min(order).alias("_first_copy"), F.count(F.lit(1)).alias("_rows"))
+              .where(F.col("_rows") > 1).drop("_rows"))
+    later = rows.where("_later").join(copies, "_content", "left")
+    return later.select(*order_cols, F.coalesce(order != F.col("_first_copy"), F.lit(False)).alias("_later_copy"))
+
+
 def content_rules() -> dict[str, Column]:
     """The rules after the required-field checks, in tag order, over a parsed frame.
 
@@ -162,7 +185,7 @@ def rows_missing_fields(bronze: DataFrame, keep: Iterable[str] = BRONZE_KEY) ->
 def later_copies(bronze: DataFrame, *, order_cols: Iterable[str] = BRONZE_KEY, batch_cols: Iterable[str] = (),
                  exact_exclude: Iterable[str] = (ROW_COLUMN,)) -> DataFrame:
     """Row keys of rows equal to an earlier row in every column but ``exact_exclude`` (null equal to '')."""
-    return later_rows(bronze, copy_key(bronze, exact_exclude, batch_cols), list(order_cols), "_later_copy")
+    return later_rows(bronze, [copy_digest(bronze, exact_exclude, batch_cols)], list(order_cols), "_later_copy")
 
 
 def later_ids(bronze: DataFrame, *, order_cols: Iterable[str] = BRONZE_KEY, batch_cols: Iterable[str] = ()) -> DataFrame:
@@ -212,9 +235,7 @@ def flag_trades(
         found = dict(presence) if presence is not None else probe_presence(bronze)
     bronze = spread(bronze)
 
-    repeats_id = later_ids(bronze, order_cols=order_cols, batch_cols=batch_cols)
-    repeats_row = later_copies(bronze, order_cols=order_cols, batch_cols=batch_cols, exact_exclude=exact_exclude)
-    flagged = bronze.join(repeats_id, order_cols, "left").join(repeats_row, order_cols, "left")
+    flagged = bronze.join(repeat_marks(bronze, order_cols, batch_cols, exact_exclude), order_cols, "left")
 
     if batch_cols:
         flagged = lookup_join(flagged, presence_by_batch(bronze, batch_cols), batch_cols)
@@ -227,8 +248,8 @@ def flag_trades(
 
     flagged = with_parsed(flagged)
     reject = [
-        F.when(F.col("_later_copy").isNotNull(), "exact_duplicate"),
-        F.when(F.col("_later_id").isNotNull(), "duplicate_trade_id"),
+        F.when(F.col("_later_copy"), "exact_duplicate"),
+        F.when(F.col("_later_copy").isNotNull(), "duplicate_trade_id"),
     ]
     for c in REQUIRED_COLUMNS:
         reject.append(F.when(~has(c), f"missing_column_{c}").when(blank(c), f"missing_{c}"))

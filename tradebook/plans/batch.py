@@ -25,9 +25,10 @@ from tradebook.columns import (
     WARNING_TAGS,
 )
 from tradebook.functions.formatting import reject_text, warning_text
-from tradebook.operators import pnl, positions
 from tradebook.operators.clean import clean_trades, run_instant
+from tradebook.operators.trading_book import gold_from_book, trading_book
 from tradebook.operators.validate import PARSED_COLUMNS, flag_trades, rejected_rows, valid_rows, warned_rows
+from tradebook.session import checkpoint_root
 
 
 def requested_datasets(outputs: Iterable[str] | None) -> list[str]:
@@ -43,16 +44,13 @@ def requested_datasets(outputs: Iterable[str] | None) -> list[str]:
 
 def gold_tables(silver: DataFrame, datasets: Iterable[str] = GOLD_DATASETS,
                 as_of_date: dt.date | None = None, by: Iterable[str] = ()) -> dict[str, DataFrame]:
-    """The requested gold tables computed from silver trades (exact decimals kept)."""
-    by = list(by)
-    builders = {
-        "pnl_by_symbol": lambda: pnl.pnl_by_symbol(silver, by=by),
-        "pnl_by_trader": lambda: pnl.pnl_by_trader(silver, by=by),
-        "pnl_summary": lambda: pnl.pnl_summary(silver, by=by),
-        "net_positions": lambda: positions.net_positions(silver, by=by),
-        "position_snapshot": lambda: positions.position_snapshot(silver, as_of_date, by=by),
-    }
-    return {name: builders[name]() for name in datasets}
+    """The requested gold tables (exact decimals kept), from one pass over the silver trades.
+
+    The trades are summed up to their trading book, which is checkpointed; every table is built from it.
+    """
+    checkpoint_root(silver.sparkSession)
+    tables = gold_from_book(trading_book(silver, by).checkpoint(eager=True), as_of_date, by)
+    return {name: tables[name] for name in datasets}
 
 
 class TradeBatch:
