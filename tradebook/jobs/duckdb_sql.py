@@ -205,6 +205,11 @@ PNL_BY_TRADER_CURRENCY_SQL = VALIDATED_FEED + f"""SELECT t_trader AS trader, t_c
   count(*) AS trade_count
 FROM silver GROUP BY ALL"""
 
+COUNTERPARTY_EXPOSURE_SQL = VALIDATED_FEED + f"""SELECT t_counterparty AS counterparty, t_currency AS currency,
+  {_money('coalesce(sum(abs(s_notional)), 0)', 'gross_notional')}, {_money(f'{_SELL} - {_BUY}', 'net_cash_flow')},
+  count(*) AS trade_count
+FROM silver GROUP BY ALL"""
+
 DAILY_PNL_BY_SYMBOL_SQL = VALIDATED_FEED + f"""SELECT s_trade_date AS trade_date, t_symbol AS symbol,
   t_asset_class AS asset_class, t_currency AS currency,
   {_money(_BUY, 'buy_notional')}, {_money(_SELL, 'sell_notional')},

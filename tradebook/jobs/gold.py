@@ -33,6 +33,11 @@ def pnl_by_trader_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return money_as_double(pnl.pnl_by_trader_currency(feed_batch(spark, tables_dir).silver))
 
 
+def counterparty_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per counterparty and currency: gross notional and net cash flow, to check against credit limits."""
+    return money_as_double(pnl.counterparty_exposure(feed_batch(spark, tables_dir).silver))
+
+
 def daily_pnl_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per trade date and instrument: buy and sell notional, net P&L as sell minus buy."""
     return money_as_double(pnl.daily_pnl_by_symbol(feed_batch(spark, tables_dir).silver))

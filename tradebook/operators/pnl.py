@@ -66,6 +66,18 @@ def pnl_by_trader_currency(silver: DataFrame) -> DataFrame:
     return _buy_minus_sell(["trader", "currency"], silver)
 
 
+def counterparty_exposure(silver: DataFrame) -> DataFrame:
+    """Per counterparty and currency: gross notional (absolute values), net cash flow (sell - buy), trade count.
+
+    A credit desk holds the gross notional against its limits.
+    """
+    return silver.groupBy("counterparty", "currency").agg(
+        _sum_or_zero(F.abs("notional")).alias("gross_notional"),
+        _net("Sell").alias("net_cash_flow"),
+        F.count(F.lit(1)).alias("trade_count"),
+    )
+
+
 def pnl_summary(silver: DataFrame, by: Iterable[str] = ()) -> DataFrame:
     """Per asset class and currency: total notional, net P&L (buy - sell), trade count."""
     return _buy_minus_sell([*by, "asset_class", "currency"], silver)
