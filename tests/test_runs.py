@@ -13,7 +13,7 @@ from tradebook.operators.audit import reconcile_layers
 from tradebook.plans.cycle import dry_run_cycle, operations_cycle
 from tradebook.plans.ledger import RunLedger
 from tradebook.plans.reprocess import reprocess
-from tradebook.plans.stages import RejectionGateError, RunLayout, gold_stage, run_batch, silver_stage
+from tradebook.plans.stages import RejectionGateError, RunLayout, gold_stage, operator_summary, run_batch, silver_stage
 from tradebook.sinks.catalog import catalog_counts, publish_tables
 from tradebook.sinks.files import read_by_file
 
@@ -208,3 +208,13 @@ def test_streamed_files_are_known_to_the_cycle_and_a_bad_one_marks_only_itself(s
     assert {r.source_file for r in stream.file_counts().collect()} == {A, B}
     statuses = sorted((os.path.basename(r.source_file), r.status) for r in ledger.records().collect())
     assert statuses == [(A, "pending"), (A, "success"), (B, "pending"), (B, "success"), (bad, "error"), (bad, "pending")]
+
+
+def test_summary_for_operators(spark, scratch_dir):
+    rows = [row(1), row(2, side="Hold"), row(3, side="Hold", price="n/a"), row(4, broker="")]
+    result = run_batch(spark, bronze(spark, rows), scratch_dir)
+    (found,) = operator_summary(spark, result, "/data/trades").collect()
+    assert tuple(found) == (
+        "/data/trades", 4, 2, 2, 1,
+        "pnl_by_symbol=1,pnl_by_trader=1,pnl_summary=1,net_positions=1,position_snapshot=1",
+        "REJECT:invalid_side: 2 row(s)\nREJECT:non_numeric_price: 1 row(s)")

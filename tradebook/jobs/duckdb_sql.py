@@ -534,3 +534,61 @@ PER_FILE_NET_POSITIONS_SQL = PER_FILE_FEED + NET_POSITIONS_SQL[len(VALIDATED_FEE
 
 PER_FILE_REJECTION_SUMMARY_SQL = PER_FILE_FEED + """SELECT tag, count(*) AS row_count
 FROM (SELECT unnest(tags) AS tag FROM validated) GROUP BY tag"""
+
+# ---------------------------------------------------------------------------
+# Versions of trades, idle positions, matched lots, run summary.
+
+AMENDMENT_CHAIN_SQL = f"""WITH ws AS (SELECT {WHITESPACE_SQL} AS w),
+t AS (SELECT source_file, row_no, {_TRIMMED} FROM feed_rows, ws),
+marked AS (
+  SELECT *, {", ".join(f"lag({c}) OVER o AS p_{c}" for c in _OTHERS)}, row_number() OVER o AS place
+  FROM t WHERE trade_id <> '' WINDOW o AS (PARTITION BY trade_id ORDER BY source_file, row_no)),
+numbered AS (
+  SELECT *, concat_ws(',', {", ".join(f"CASE WHEN {c} <> p_{c} THEN '{c}' END" for c in _OTHERS)}) AS changed_columns,
+    sum(CASE WHEN place = 1 OR changed_columns <> '' THEN 1 ELSE 0 END)
+      OVER (PARTITION BY trade_id ORDER BY place) AS version_no
+  FROM marked),
+counted AS (
+  SELECT *, count(*) OVER (PARTITION BY trade_id, version_no) AS row_count,
+    max(version_no) OVER (PARTITION BY trade_id) AS last_version,
+    row_number() OVER (PARTITION BY trade_id, version_no ORDER BY place) AS in_version
+  FROM numbered)
+SELECT trade_id, CAST(version_no AS BIGINT) AS version_no, source_file, row_no, row_count, price, status, changed_columns
+FROM counted WHERE in_version = 1 AND last_version >= 2"""
+
+STALE_POSITIONS_SQL = VALIDATED_FEED + f""", daily AS (
+  SELECT t_symbol AS symbol, t_asset_class AS asset_class, t_currency AS currency, s_trade_date AS trade_date,
+    {_BUY_QTY} - {_SELL_QTY} AS day_net
+  FROM silver WHERE s_trade_date IS NOT NULL GROUP BY ALL),
+instruments AS (
+  SELECT symbol, asset_class, currency, CAST(sum(day_net) AS BIGINT) AS net_position,
+    max(trade_date) FILTER (WHERE day_net <> 0) AS last_change_date
+  FROM daily GROUP BY ALL)
+SELECT i.*, (SELECT count(DISTINCT trade_date) FROM daily d
+             WHERE i.last_change_date IS NULL OR d.trade_date > i.last_change_date) AS idle_dates
+FROM instruments i WHERE idle_dates >= 20"""
+
+# Every trade covers a range of units of its side; what lies past the other side's total is open.
+REALISED_PNL_SQL = VALIDATED_FEED + """, ranges AS (
+  SELECT t_symbol AS symbol, t_asset_class AS asset_class, t_currency AS currency, t_side AS side, s_price AS price,
+    s_quantity AS quantity,
+    sum(s_quantity) OVER (PARTITION BY t_symbol, t_asset_class, t_currency, t_side
+      ORDER BY s_trade_date NULLS LAST, source_file, row_no ROWS UNBOUNDED PRECEDING) AS upto
+  FROM silver),
+totals AS (
+  SELECT symbol, asset_class, currency, coalesce(sum(quantity) FILTER (WHERE side = 'Buy'), 0) AS bought,
+    coalesce(sum(quantity) FILTER (WHERE side = 'Sell'), 0) AS sold, count(*) AS trade_count
+  FROM ranges GROUP BY ALL),
+split AS (
+  SELECT r.*, greatest(0, least(quantity, least(bought, sold) - (upto - quantity))) AS matched
+  FROM ranges r JOIN totals USING (symbol, asset_class, currency)),
+sums AS (
+  SELECT symbol, asset_class, currency,
+    sum(CASE WHEN side = 'Sell' THEN 1 ELSE -1 END * CAST(matched AS DECIMAL(18, 0)) * price) AS realised,
+    sum(CAST(quantity - matched AS DECIMAL(18, 0)) * price) AS open_value
+  FROM split GROUP BY ALL)
+SELECT symbol, asset_class, currency, CAST(least(bought, sold) AS BIGINT) AS matched_qty,
+  CAST(realised AS DOUBLE) AS realised_pnl, CAST(bought - sold AS BIGINT) AS open_qty,
+  CASE WHEN bought <> sold THEN CAST(open_value AS DOUBLE) / CAST(abs(bought - sold) AS DOUBLE) END AS open_avg_price,
+  trade_count
+FROM totals JOIN sums USING (symbol, asset_class, currency)"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tradebook.operators import pnl, positions
 from tradebook.operators.clean import money_as_double
+from tradebook.operators.open_lots import realised_pnl as match_lots
 from tradebook.operators.ranking import global_rank, top_k
 from tradebook.jobs.inputs import feed_batch
 
@@ -63,6 +64,16 @@ def position_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return positions.position_history(feed_batch(spark, tables_dir).silver)
 
 
+def stale_positions(spark: SparkSession, tables_dir: str, min_idle_dates: int = 20) -> DataFrame:
+    """Instruments whose net position has not changed for ``min_idle_dates`` trade dates: books nobody is working."""
+    return positions.stale_positions(feed_batch(spark, tables_dir).silver, min_idle_dates)
+
+
+def realised_pnl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per instrument: P&L realised by first-in, first-out matching, and the position still open."""
+    return match_lots(feed_batch(spark, tables_dir).silver)
+
+
 def top_pnl_symbols(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The k instruments with the largest absolute net P&L (ties by instrument keys)."""
     table = pnl.pnl_by_symbol(feed_batch(spark, tables_dir).silver)

@@ -89,6 +89,13 @@ def position_snapshot(silver: DataFrame, as_of_date: dt.date | None = None) -> D
                       "trade_count", F.lit(latest).cast("date").alias("as_of_date"))
 
 
+def _daily_changes(silver: DataFrame) -> DataFrame:
+    """Bought less sold quantity (``day_net``) and trade count per instrument and trade date, null dates left out."""
+    dated = silver.where(F.col("trade_date").isNotNull())
+    return dated.groupBy(*INSTRUMENT_KEYS, "trade_date").agg(
+        (_qty_sum("Buy") - _qty_sum("Sell")).alias("day_net"), F.count(F.lit(1)).alias("trade_count"))
+
+
 def position_history(silver: DataFrame) -> DataFrame:
     """Point-in-time net position per instrument at the end of each trade date.
 
@@ -96,14 +103,29 @@ def position_history(silver: DataFrame) -> DataFrame:
     running-sum window sorts at most one row per calendar day of an
     instrument, however many trades a hot instrument has.
     """
-    daily = (
-        silver.where(F.col("trade_date").isNotNull())
-        .groupBy(*INSTRUMENT_KEYS, "trade_date")
-        .agg(
-            (_qty_sum("Buy") - _qty_sum("Sell")).alias("day_net"),
-            F.count(F.lit(1)).alias("trade_count"),
-        )
-    )
+    daily = _daily_changes(silver)
     running = Window.partitionBy(*INSTRUMENT_KEYS).orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select(*INSTRUMENT_KEYS, "trade_date", "day_net",
                         F.sum("day_net").over(running).alias("net_position"), "trade_count")
+
+
+def stale_positions(silver: DataFrame, min_idle_dates: int = 20) -> DataFrame:
+    """Instruments whose net position has not changed for at least ``min_idle_dates`` trade dates.
+
+    Only dates on which anything was traded count. A position that never
+    changed (each date's buys equal its sells) has been idle on all of them.
+    """
+    checkpoint_root(silver.sparkSession)
+    daily = _daily_changes(silver).checkpoint(eager=True)
+    # One row per calendar day with trades, so a window over all of them is small.
+    dates = daily.select("trade_date").distinct()
+    dates = dates.select(F.col("trade_date").alias("last_change_date"),
+                         (F.count(F.lit(1)).over(Window.partitionBy(F.lit(0)))
+                          - F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("trade_date"))).alias("_since"))
+    positions = daily.groupBy(*INSTRUMENT_KEYS).agg(
+        F.sum("day_net").alias("net_position"),
+        F.max(F.when(F.col("day_net") != 0, F.col("trade_date"))).alias("last_change_date"))
+    all_dates = dates.agg(F.count(F.lit(1)).alias("_all"))
+    idle = positions.join(dates, "last_change_date", "left").crossJoin(F.broadcast(all_dates))
+    return idle.withColumn("idle_dates", F.coalesce("_since", "_all")).where(F.col("idle_dates") >= min_idle_dates) \
+        .select(*INSTRUMENT_KEYS, "net_position", "last_change_date", "idle_dates")

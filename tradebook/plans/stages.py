@@ -245,7 +245,6 @@ class RunResult:
     counts: dict[str, int]
     gold_counts: dict[str, int]
     silver: SilverOutputs | None = None
-    errors: list[str] = field(default_factory=list)
 
     def summary_row(self) -> dict:
         return {
@@ -289,3 +288,13 @@ def summary_frame(spark: SparkSession, result: RunResult) -> DataFrame:
     """The run summary as a one-row DataFrame."""
     return spark.createDataFrame([result.summary_row()], SUMMARY_SCHEMA)
 
+
+def operator_summary(spark: SparkSession, result: RunResult, source: str) -> DataFrame:
+    """One row for the operators of a run: its source, row counts per layer, gold table sizes and validation errors."""
+    counts = result.counts
+    sizes = ",".join(f"{name}={result.gold_counts[name]}" for name in GOLD_DATASETS if name in result.gold_counts)
+    errors = "\n".join(sorted(f"REJECT:{line}" for line in rejection_summary_lines(result.silver.flagged)))
+    return spark.createDataFrame(
+        [(source, counts["bronze"], counts["valid"], counts["rejected"], counts["warnings"], sizes, errors)],
+        "source string, bronze_row_count bigint, silver_valid_count bigint, silver_rejected_count bigint, "
+        "silver_warning_count bigint, gold_datasets string, validation_errors string")
