@@ -55,12 +55,16 @@ class Cells:
         return cls(np.array([b[1] for b in boxes]), np.array([b[2] for b in boxes]))
 
     def visits(self, points: np.ndarray, budget: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Point and cell for every cell within the budget of a point, and whether the point lies in it."""
+        """Point and cell for the cell of each point and the later ones within its budget, and whether it lies there.
+
+        Of two near points in different cells, so only one visits the other.
+        """
         gap = np.zeros((len(points), len(self.low)))
         for d in range(points.shape[1]):
             x = points[:, d, None]
             gap += np.maximum(np.maximum(self.low[:, d] - x, x - self.high[:, d] + 1), 0) ** 2
-        point, cell = np.nonzero(gap <= budget)
+        own = (gap == 0).argmax(1)
+        point, cell = np.nonzero((gap <= budget) & (np.arange(len(self.low)) >= own[:, None]))
         return point, cell, gap[point, cell] == 0
 
 
@@ -99,15 +103,22 @@ class RangeJoin:
         right = np.column_stack([y, np.ones(len(y)), (y ** 2).sum(1)]).astype(np.float32)
         return left @ right.T <= np.float32(self.budgets[block])
 
-    def linked(self, block: int, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Positions of linked rows of ``a`` and ``b`` for which ``block`` is the first one near."""
+    def linked(self, block: int, a: np.ndarray, b: np.ndarray, starts_with_a: bool = False) -> Iterator[
+            tuple[np.ndarray, np.ndarray]]:
+        """Positions of linked rows of ``a`` and ``b`` for which ``block`` is the first one near.
+
+        If ``b`` starts with the rows of ``a``, pairs of those are given once.
+        """
         turned_a, turned_b = self.rotated(a), self.rotated(b)
         unit_a, unit_b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (a, b))
         for start in range(0, len(a), 512):
-            close = self.near(block, turned_a[start:start + 512], turned_b)
+            skipped = start if starts_with_a else 0
+            close = self.near(block, turned_a[start:start + 512], turned_b[skipped:])
             rows, columns = np.flatnonzero(close.any(1)), np.flatnonzero(close.any(0))
             close = close[np.ix_(rows, columns)]
-            rows += start
+            rows, columns = rows + start, columns + skipped
+            if starts_with_a:
+                close &= rows[:, None] < columns
             for earlier in range(block):
                 close &= ~self.near(earlier, turned_a[rows], turned_b[columns])
             close &= unit_a[rows] @ unit_b[columns].T >= self.threshold
@@ -160,7 +171,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     kind = distinct.schema["embedding"].dataType.simpleString()
     dealt = distinct.select("node", "copies", "embedding").mapInArrow(
         visits, f"block int, cell int, home boolean, node long, copies long, embedding {kind}")
-    # A full cell is cut into parts, and every part of its own rows meets every part of its visitors.
+    # A full cell is cut into parts. Every part of its own rows meets itself, the later ones and all visitors.
     seen = distinct.select("node", "copies", "embedding").mapInArrow(
         lambda batches: (b.select(["block", "cell"]) for b in visits(batches)), "block int, cell int")
     sizes = seen.groupBy("block", "cell").agg(F.ceil(F.count("*") / (2 * ROWS_PER_CELL)).cast("int").alias("parts"))
@@ -168,7 +179,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     placed = dealt.join(F.broadcast(sizes), ["block", "cell"]).withColumn(
         "part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     others = F.sequence(F.lit(0), F.col("parts") - 1)
-    as_visitor = F.transform(others, lambda i: F.struct(i.alias("a"), F.col("part").alias("b")))
+    met = F.when(F.col("home"), F.sequence(F.lit(0), F.col("part"))).otherwise(others)
+    as_visitor = F.transform(met, lambda i: F.struct(i.alias("a"), F.col("part").alias("b")))
     as_owner = F.when(F.col("home"), F.transform(others, lambda j: F.struct(F.col("part").alias("a"), j.alias("b"))))
     tiles = placed.withColumn("tile", F.explode(F.array_union(as_visitor, F.coalesce(as_owner, F.array().cast(
         "array<struct<a:int,b:int>>")))))
@@ -176,14 +188,15 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
         block, a, b = tile["block"][0].as_py(), tile["a"][0].as_py(), tile["b"][0].as_py()
         node, copies, part = (tile[c].to_numpy() for c in ("node", "copies", "part"))
-        owners = np.flatnonzero(tile["home"].to_numpy() & (part == a))
-        visitors = np.flatnonzero(part == b)
+        home = tile["home"].to_numpy()
+        owners = np.flatnonzero(home & (part == a))
+        visitors = np.concatenate([np.flatnonzero(home & (part == b)), np.flatnonzero(~home & (part == b))])
         values = matrix(tile["embedding"])
         links, labels = np.zeros(len(node), np.int64), np.arange(len(node))
-        for i, j in join.linked(block, values[owners], values[visitors]):
+        for i, j in join.linked(block, values[owners], values[visitors], starts_with_a=a == b):
             i, j = owners[i], visitors[j]
-            i, j = i[node[i] != node[j]], j[node[i] != node[j]]
             np.add.at(links, i, copies[j])
+            np.add.at(links, j, copies[i])
             labels = merge_labels(labels, i, j)
         # One link to the group's first row for each member keeps the group together.
         told = np.flatnonzero((links > 0) | (labels != np.arange(len(node))))
