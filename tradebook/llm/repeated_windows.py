@@ -103,6 +103,23 @@ def placed(digest: np.ndarray, start: np.ndarray, count: np.ndarray | int) -> np
     return digest << (START_BITS + COUNT_BITS) | start << COUNT_BITS | count
 
 
+def settled(doc: np.ndarray, place: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
+    """Stretches known to start earlier too, as rows of PATHS: count 0, and the length in place of the path's hash."""
+    spread = mixed(doc.view(np.uint64) * np.uint64(BASE) + place.view(np.uint64))
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (spread.view(np.int64), size, doc, place)],
+                                      ["key", "path", "doc", "place"])
+
+
+def window_names(symbols: np.ndarray, start: np.ndarray, length: int) -> list[np.ndarray]:
+    """Two hashes of the windows at ``start``, which name each as a path of its own: key and path."""
+    return [Hasher(s).of(start, start + length).view(np.int64) for s in (symbols, mixed(symbols))]
+
+
+def counted_up(counts: np.ndarray) -> np.ndarray:
+    """0, 1, 2 ... up to each of the counts, one after the other."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
 def after_first(doc: np.ndarray, place: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Rows that stand elsewhere than the first row of their group. ``first`` marks where the groups begin."""
     origin = np.flatnonzero(first)[np.cumsum(first) - 1]
@@ -157,10 +174,7 @@ def read_paths(docs: DataFrame, windows: Windows, make: Callable[[], Callable[[s
                     if len(at):
                         opens = np.concatenate([[True], (text[1:] != text[:-1]) | (at[1:] != (at + count)[:-1])])
                         length = np.add.reduceat(count, np.flatnonzero(opens))
-                        place = placed(digest[own[opens]], at[opens], 0)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(mixed(place.view(np.uint64)).view(np.int64)), pa.array(length),
-                             pa.array(doc[own[opens]]), pa.array(place)], ["key", "path", "doc", "place"])
+                        yield settled(doc[own[opens]], placed(digest[own[opens]], at[opens], 0), length)
 
     return docs.select("doc", "digest", "text").mapInArrow(run, PATHS)
 

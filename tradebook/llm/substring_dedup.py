@@ -52,12 +52,11 @@ def single_windows(opened: DataFrame, window: int) -> DataFrame:
                 for row, (text, (start, size)) in enumerate(
                         zip(part["text"].to_pylist(), repeats.stretches(part["opened"]), strict=True)):
                     symbols = symbols_of(text)
-                    at = np.repeat(start, size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+                    at = np.repeat(start, size) + repeats.counted_up(size)
                     for first in range(0, len(symbols), repeats.PIECE):
                         piece = symbols[first:first + repeats.PIECE + window]
                         own = at[(at >= first) & (at < first + repeats.PIECE)]
-                        names = [repeats.Hasher(p).of(own - first, own - first + window).view(np.int64)
-                                 for p in (piece, repeats.mixed(piece))]
+                        names = repeats.window_names(piece, own - first, window)
                         yield pa.RecordBatch.from_arrays(
                             [*map(pa.array, names), pa.array(np.full(len(own), doc[row])),
                              pa.array(repeats.placed(digest[row:row + 1], own, 1))], ["key", "path", "doc", "place"])

@@ -4,7 +4,8 @@ One suffix array of a large corpus fits no machine. So suffixes are first groupe
 by anchors (see :mod:`tradebook.llm.repeated_windows`): equal windows always share
 one. Text whose anchor occurs once needs no sorting, and equal stretches are
 sorted once. For the others, each task builds suffix arrays of bounded runs of
-groups and reads repeated windows off the common prefixes of neighbours.
+groups and reads repeated windows off the common prefixes of neighbours. A group
+too large for one suffix array is divided by the hashes of its whole windows.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from tradebook.llm.texts import slices
 
 # Shorter strings recur by chance, and every text that shares one would have to be sorted.
 ANCHOR_BYTES = 32
-# Bytes sorted in one suffix array, unless one anchor's different stretches have more.
+# Bytes sorted in one suffix array.
 SORTED_BYTES = 1 << 20
 
 
@@ -54,39 +55,69 @@ def opened_stretches(opened: DataFrame, windows: repeats.Windows) -> DataFrame:
                     anchors = windows.paths(firsts, np.repeat(np.arange(1, len(cut) + 1) * length, length))[2]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(anchors.view(np.int64)), pa.array(np.full(len(cut), doc[row])),
-                         pa.array(repeats.placed(digest[row:row + 1], start, size)), pa.array(cut, pa.binary())],
+                         pa.array(repeats.placed(digest[row:row + 1], start, 0)), pa.array(cut, pa.binary())],
                         ["key", "doc", "place", "bytes"])
 
     return opened.select("doc", "digest", "text", "opened").mapInArrow(run, "key long, doc long, place long, bytes binary")
 
 
 def sort_stretches(stretches: DataFrame, length: int) -> DataFrame:
-    """Windows of the stretches that also start earlier, found group by group of equal anchors."""
-    def later(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+    """Windows of the stretches that also start earlier, found group by group of equal anchors.
+
+    The windows of a group above SORTED_BYTES become paths of their own, so equal
+    ones meet again wherever they stand, and no task holds the group.
+    """
+    def later(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
         docs, places, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for (doc, place, _), starts in zip(rows, later_windows([r[2] for r in rows], length), strict=True):
+        for (_, doc, place, _), starts in zip(rows, later_windows([r[-1] for r in rows], length), strict=True):
             if len(starts):
                 opens = np.flatnonzero(np.diff(starts, prepend=-2) != 1)
                 docs.append(np.full(len(opens), doc))
                 places.append(place + (starts[opens] << repeats.COUNT_BITS))
                 sizes.append(np.diff(np.append(opens, len(starts))))
-        columns = [np.concatenate(c) for c in (docs, places, sizes)]
-        return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(np.zeros(len(columns[0]), bool))],
-                                          ["doc", "place", "size", "opened"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, last, size = [], None, 0
+        return repeats.settled(*(np.concatenate(c) for c in (docs, places, sizes)))
+
+    def single(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+        _, doc, place, cut = zip(*rows, strict=True)
+        sizes = np.array([len(c) for c in cut])
+        counts = sizes - length + 1
+        at = repeats.counted_up(counts)
+        names = repeats.window_names(byte_hashes(b"".join(cut)), np.repeat(np.cumsum(sizes) - sizes, counts) + at, length)
+        places = np.repeat(np.array(place), counts) + (at << repeats.COUNT_BITS | 1)
+        return pa.RecordBatch.from_arrays([*map(pa.array, names), pa.array(np.repeat(np.array(doc), counts)), pa.array(places)],
+                                          ["key", "path", "doc", "place"])
+
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple[int, int, int, bytes]], int, bool]]:
+        """Rows with one anchor, their bytes, and whether they are only a part of the group."""
+        rows, size, divided = [], 0, False
         for batch in batches:
-            for key, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if key != last and size >= SORTED_BYTES:
-                    yield later(rows)
-                    rows, size = [], 0
+            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                new = bool(rows) and row[0] != rows[-1][0]
+                if new or size >= SORTED_BYTES:
+                    divided |= not new
+                    yield rows, size, divided
+                    rows, size, divided = [], 0, divided and not new
                 rows.append(row)
-                last, size = key, size + len(row[2])
+                size += len(row[-1])
         if rows:
-            yield later(rows)
+            yield rows, size, divided
 
-    return stretches.repartition("key").sortWithinPartitions("key", "doc", "place").mapInArrow(run, repeats.FOUND)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held = [], 0
+        for rows, size, divided in groups(batches):
+            if divided:
+                yield single(rows)
+                continue
+            if waiting and held + size > SORTED_BYTES:
+                yield later(waiting)
+                waiting, held = [], 0
+            waiting += rows
+            held += size
+        if waiting:
+            yield later(waiting)
+
+    found = stretches.repartition("key").sortWithinPartitions("key", "doc", "place").mapInArrow(run, repeats.PATHS)
+    return repeats.settle(found).where("not opened")
 
 
 def remove_repeats(docs: DataFrame, window_bytes: int = 100) -> DataFrame:
