@@ -41,22 +41,25 @@ def text_hashes() -> Callable[[str], np.ndarray]:
 def opened_stretches(opened: DataFrame, windows: repeats.Windows) -> DataFrame:
     """The bytes of every opened path, with its anchor."""
     length = windows.length
+    at_once = repeats.PIECE // length
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 doc, digest = part["doc"].to_numpy(), part["digest"].to_numpy()
-                for row, (text, (start, size)) in enumerate(
+                for row, (text, (starts, sizes)) in enumerate(
                         zip(part["text"].to_pylist(), repeats.stretches(part["opened"]), strict=True)):
                     raw = text.encode()
-                    cut = [raw[a:b] for a, b in zip(start.tolist(), (start + size + length - 1).tolist(), strict=True)]
-                    # All windows of a path have the same anchor, so its first window tells it.
-                    firsts = byte_hashes(b"".join([c[:length] for c in cut]))
-                    anchors = windows.paths(firsts, np.repeat(np.arange(1, len(cut) + 1) * length, length))[2]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(anchors.view(np.int64)), pa.array(np.full(len(cut), doc[row])),
-                         pa.array(repeats.placed(digest[row:row + 1], start, 0)), pa.array(cut, pa.binary())],
-                        ["key", "doc", "place", "bytes"])
+                    for first in range(0, len(starts), at_once):
+                        start, size = starts[first:first + at_once], sizes[first:first + at_once]
+                        cut = [raw[a:b] for a, b in zip(start.tolist(), (start + size + length - 1).tolist(), strict=True)]
+                        # All windows of a path have the same anchor, so its first window tells it.
+                        firsts = byte_hashes(b"".join([c[:length] for c in cut]))
+                        anchors = windows.paths(firsts, np.repeat(np.arange(1, len(cut) + 1) * length, length))[2]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(anchors.view(np.int64)), pa.array(np.full(len(cut), doc[row])),
+                             pa.array(repeats.placed(digest[row:row + 1], start, 0)), pa.array(cut, pa.binary())],
+                            ["key", "doc", "place", "bytes"])
 
     return opened.select("doc", "digest", "text", "opened").mapInArrow(run, "key long, doc long, place long, bytes binary")
 
