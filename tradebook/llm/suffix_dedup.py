@@ -95,6 +95,8 @@ def sort_stretches(stretches: DataFrame, length: int) -> DataFrame:
         rows, size, divided = [], 0, False
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if rows and row[:-1] == rows[-1][:-1]:
+                    continue  # from another row with the same id and text
                 new = bool(rows) and row[0] != rows[-1][0]
                 if new or size >= SORTED_BYTES:
                     divided |= not new
