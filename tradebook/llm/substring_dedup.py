@@ -86,11 +86,11 @@ def remove_repeats(docs: DataFrame, window_words: int = 20) -> DataFrame:
             for part in slices(batch, "text"):
                 counts, removed, kept = [], [], []
                 for text, (start, size) in zip(part["text"].to_pylist(), repeats.stretches(part["later"]), strict=True):
-                    words = text.split() if text.isascii() else [w.decode() for w in text.encode().split()]
+                    words = text.encode().split()
                     gone = repeats.covered(len(words), start, size, window_words)
                     counts.append(len(words))
                     removed.append(int(gone.sum()))
-                    kept.append(" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g]))
+                    kept.append(b" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g]).decode())
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
                      pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
