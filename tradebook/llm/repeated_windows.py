@@ -28,10 +28,11 @@ BASE_INVERSE = pow(BASE, -1, 1 << 64)
 # Symbols handled at once; a longer document is read in pieces that overlap by a window.
 PIECE = 1 << 20
 
-# A path's place packs the text digest, the start and the number of windows, so that it sorts by start.
-DIGEST_BITS, START_BITS, COUNT_BITS = 24, 31, 8
-PATHS = "key long, path long, doc long, place long"
-FOUND = "doc long, place long, size long, opened boolean"
+# A path's place packs the start and the number of windows, so that it sorts by start.
+COUNT_BITS = 8
+PATHS = "key long, path long, doc long, digest long, place long"
+PATH_NAMES = ["key", "path", "doc", "digest", "place"]
+FOUND = "doc long, digest long, place long, size long, opened boolean"
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -96,18 +97,17 @@ def named_texts(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     return docs.select("doc_id", text.alias("text"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"),
-                       F.crc32(text).bitwiseAND((1 << DIGEST_BITS) - 1).alias("digest"))
+                       F.xxhash64(text).alias("digest"))
 
 
-def placed(digest: np.ndarray, start: np.ndarray, count: np.ndarray | int) -> np.ndarray:
-    return digest << (START_BITS + COUNT_BITS) | start << COUNT_BITS | count
+def placed(start: np.ndarray, count: np.ndarray | int) -> np.ndarray:
+    return start << COUNT_BITS | count
 
 
-def settled(doc: np.ndarray, place: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
+def settled(doc: np.ndarray, digest: np.ndarray, place: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
     """Stretches known to start earlier too, as rows of PATHS: count 0, and the length in place of the path's hash."""
-    spread = mixed(doc.view(np.uint64) * np.uint64(BASE) + place.view(np.uint64))
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in (spread.view(np.int64), size, doc, place)],
-                                      ["key", "path", "doc", "place"])
+    spread = mixed((doc ^ digest).view(np.uint64) * np.uint64(BASE) + place.view(np.uint64))
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (spread.view(np.int64), size, doc, digest, place)], PATH_NAMES)
 
 
 def window_names(symbols: np.ndarray, start: np.ndarray, length: int) -> list[np.ndarray]:
@@ -120,10 +120,10 @@ def counted_up(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def after_first(doc: np.ndarray, place: np.ndarray, first: np.ndarray) -> np.ndarray:
+def after_first(first: np.ndarray, *columns: np.ndarray) -> np.ndarray:
     """Rows that stand elsewhere than the first row of their group. ``first`` marks where the groups begin."""
     origin = np.flatnonzero(first)[np.cumsum(first) - 1]
-    return (doc != doc[origin]) | (place != place[origin])
+    return np.logical_or.reduce([c != c[origin] for c in columns])
 
 
 def pieces(batch: pa.RecordBatch, symbols_of: Callable[[str], np.ndarray],
@@ -162,19 +162,18 @@ def read_paths(docs: DataFrame, windows: Windows, make: Callable[[], Callable[[s
                     start, count, key, path = windows.paths(symbols, np.repeat(stops, lengths))
                     text = np.searchsorted(stops, start, "right")
                     own, at = rows[text], start - (stops - lengths)[text] + offsets[text]
-                    place = placed(digest[own], at, count)
-                    order = np.lexsort((place, doc[own], path, key))
+                    columns = key.view(np.int64), path.view(np.int64), doc[own], digest[own], placed(at, count)
+                    order = np.lexsort(columns[::-1])
+                    ordered = [c[order] for c in columns]
                     later = np.zeros(len(order), bool)
-                    later[order] = after_first(doc[own][order], place[order], changes(key[order], path[order]))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c) for c in (key[~later].view(np.int64), path[~later].view(np.int64),
-                                               doc[own][~later], place[~later])], ["key", "path", "doc", "place"])
+                    later[order] = after_first(changes(*ordered[:2]), *ordered[2:])
+                    yield pa.RecordBatch.from_arrays([pa.array(c[~later]) for c in columns], PATH_NAMES)
                     # Neighbouring settled paths of a text join to one stretch.
                     at, count, own, text = at[later], count[later], own[later], text[later]
                     if len(at):
                         opens = np.concatenate([[True], (text[1:] != text[:-1]) | (at[1:] != (at + count)[:-1])])
                         length = np.add.reduceat(count, np.flatnonzero(opens))
-                        yield settled(doc[own[opens]], placed(digest[own[opens]], at[opens], 0), length)
+                        yield settled(doc[own[opens]], digest[own[opens]], placed(at[opens], 0), length)
 
     return docs.select("doc", "digest", "text").mapInArrow(run, PATHS)
 
@@ -197,20 +196,21 @@ def settle(paths: DataFrame) -> DataFrame:
         carried = None  # first row of the path that the last batch ended in, and whether it was opened
         for batch in batches:
             columns = [c.to_numpy() for c in batch.columns]
-            settled = columns[3] & (1 << COUNT_BITS) - 1 == 0
-            if settled.any():
-                _, length, doc, place = (c[settled] for c in columns)
-                yield found(doc, place, length, False)
-            columns = [c[~settled] for c in columns]
+            done = columns[-1] & (1 << COUNT_BITS) - 1 == 0
+            if done.any():
+                _, length, *where = (c[done] for c in columns)
+                yield found(where, length, False)
+            columns = [c[~done] for c in columns]
             if not len(columns[0]):
                 continue
             told = False
             if carried is not None:
                 columns, told = [np.append(c, rest) for c, rest in zip(carried[0], columns, strict=True)], carried[1]
-            key, path, doc, place = columns
+            key, path, *where = columns
+            count = where[-1] & (1 << COUNT_BITS) - 1
             first = changes(key, path)
-            later = after_first(doc, place, first)
-            yield found(doc[later], place[later], place[later] & (1 << COUNT_BITS) - 1, False)
+            later = after_first(first, *where)
+            yield found([c[later] for c in where], count[later], False)
             firsts = np.flatnonzero(first)
             shared = ~changes(key[firsts])
             opened = shared | np.append(shared[1:], False)
@@ -218,20 +218,19 @@ def settle(paths: DataFrame) -> DataFrame:
             carried = [c[firsts[-1]] for c in columns], bool(opened[-1])
             opened[0] &= not told
             chosen = firsts[opened]
-            yield found(doc[chosen], place[chosen], place[chosen] & (1 << COUNT_BITS) - 1, True)
+            yield found([c[chosen] for c in where], count[chosen], True)
 
-    def found(doc: np.ndarray, place: np.ndarray, size: np.ndarray, opened: bool) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(place), pa.array(size),
-                                           pa.array(np.full(len(doc), opened))], ["doc", "place", "size", "opened"])
+    def found(where: list[np.ndarray], size: np.ndarray, opened: bool) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*map(pa.array, where), pa.array(size), pa.array(np.full(len(size), opened))],
+                                          ["doc", "digest", "place", "size", "opened"])
 
-    return paths.repartition("key").sortWithinPartitions("key", "path", "doc", "place").mapInArrow(run, FOUND)
+    return paths.repartition("key").sortWithinPartitions(*PATH_NAMES).mapInArrow(run, FOUND)
 
 
 def by_document(found: DataFrame, name: str) -> DataFrame:
     """The stretches of each document as one array of start and number of windows."""
-    start = F.shiftright("place", COUNT_BITS).bitwiseAND((1 << START_BITS) - 1)
-    return found.groupBy("doc", F.shiftright("place", START_BITS + COUNT_BITS).alias("digest")).agg(
-        F.collect_list(F.struct(start.alias("start"), "size")).alias(name))
+    start = F.shiftright("place", COUNT_BITS)
+    return found.groupBy("doc", "digest").agg(F.collect_list(F.struct(start.alias("start"), "size")).alias(name))
 
 
 def stretches(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:

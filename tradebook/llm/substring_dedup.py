@@ -57,9 +57,9 @@ def single_windows(opened: DataFrame, window: int) -> DataFrame:
                         piece = symbols[first:first + repeats.PIECE + window]
                         own = at[(at >= first) & (at < first + repeats.PIECE)]
                         names = repeats.window_names(piece, own - first, window)
+                        text_name = [np.full(len(own), c[row]) for c in (doc, digest)]
                         yield pa.RecordBatch.from_arrays(
-                            [*map(pa.array, names), pa.array(np.full(len(own), doc[row])),
-                             pa.array(repeats.placed(digest[row:row + 1], own, 1))], ["key", "path", "doc", "place"])
+                            [pa.array(c) for c in (*names, *text_name, repeats.placed(own, 1))], repeats.PATH_NAMES)
 
     return opened.select("doc", "digest", "text", "opened").mapInArrow(run, repeats.PATHS)
 

@@ -27,6 +27,8 @@ ANCHOR_BYTES = 32
 SORTED_BYTES = 1 << 20
 
 
+# Anchor, document, digest of its text, place and bytes.
+Stretch = tuple[int, int, int, int, bytes]
 BYTE_HASHES = repeats.mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(repeats.BASE))
 
 
@@ -56,12 +58,13 @@ def opened_stretches(opened: DataFrame, windows: repeats.Windows) -> DataFrame:
                         # All windows of a path have the same anchor, so its first window tells it.
                         firsts = byte_hashes(b"".join([c[:length] for c in cut]))
                         anchors = windows.paths(firsts, np.repeat(np.arange(1, len(cut) + 1) * length, length))[2]
+                        text_name = [np.full(len(cut), c[row]) for c in (doc, digest)]
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(anchors.view(np.int64)), pa.array(np.full(len(cut), doc[row])),
-                             pa.array(repeats.placed(digest[row:row + 1], start, 0)), pa.array(cut, pa.binary())],
-                            ["key", "doc", "place", "bytes"])
+                            [*map(pa.array, (anchors.view(np.int64), *text_name, repeats.placed(start, 0))),
+                             pa.array(cut, pa.binary())], ["key", "doc", "digest", "place", "bytes"])
 
-    return opened.select("doc", "digest", "text", "opened").mapInArrow(run, "key long, doc long, place long, bytes binary")
+    return opened.select("doc", "digest", "text", "opened").mapInArrow(
+        run, "key long, doc long, digest long, place long, bytes binary")
 
 
 def sort_stretches(stretches: DataFrame, length: int) -> DataFrame:
@@ -70,27 +73,28 @@ def sort_stretches(stretches: DataFrame, length: int) -> DataFrame:
     The windows of a group above SORTED_BYTES become paths of their own, so equal
     ones meet again wherever they stand, and no task holds the group.
     """
-    def later(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
-        docs, places, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for (_, doc, place, _), starts in zip(rows, later_windows([r[-1] for r in rows], length), strict=True):
+    def later(rows: list[Stretch]) -> pa.RecordBatch:
+        docs, digests, places, sizes = ([np.zeros(0, np.int64)] for _ in range(4))
+        for (_, doc, digest, place, _), starts in zip(rows, later_windows([r[-1] for r in rows], length), strict=True):
             if len(starts):
                 opens = np.flatnonzero(np.diff(starts, prepend=-2) != 1)
                 docs.append(np.full(len(opens), doc))
+                digests.append(np.full(len(opens), digest))
                 places.append(place + (starts[opens] << repeats.COUNT_BITS))
                 sizes.append(np.diff(np.append(opens, len(starts))))
-        return repeats.settled(*(np.concatenate(c) for c in (docs, places, sizes)))
+        return repeats.settled(*(np.concatenate(c) for c in (docs, digests, places, sizes)))
 
-    def single(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
-        _, doc, place, cut = zip(*rows, strict=True)
+    def single(rows: list[Stretch]) -> pa.RecordBatch:
+        _, doc, digest, place, cut = zip(*rows, strict=True)
         sizes = np.array([len(c) for c in cut])
         counts = sizes - length + 1
         at = repeats.counted_up(counts)
         names = repeats.window_names(byte_hashes(b"".join(cut)), np.repeat(np.cumsum(sizes) - sizes, counts) + at, length)
-        places = np.repeat(np.array(place), counts) + (at << repeats.COUNT_BITS | 1)
-        return pa.RecordBatch.from_arrays([*map(pa.array, names), pa.array(np.repeat(np.array(doc), counts)), pa.array(places)],
-                                          ["key", "path", "doc", "place"])
+        docs, digests, places = (np.repeat(np.array(c), counts) for c in (doc, digest, place))
+        places += repeats.placed(at, 1)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (*names, docs, digests, places)], repeats.PATH_NAMES)
 
-    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple[int, int, int, bytes]], int, bool]]:
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[Stretch], int, bool]]:
         """Rows with one anchor, their bytes, and whether they are only a part of the group."""
         rows, size, divided = [], 0, False
         for batch in batches:
@@ -121,7 +125,8 @@ def sort_stretches(stretches: DataFrame, length: int) -> DataFrame:
         if waiting:
             yield later(waiting)
 
-    found = stretches.repartition("key").sortWithinPartitions("key", "doc", "place").mapInArrow(run, repeats.PATHS)
+    ordered = stretches.repartition("key").sortWithinPartitions("key", "doc", "digest", "place")
+    found = ordered.mapInArrow(run, repeats.PATHS)
     return repeats.settle(found).where("not opened")
 
 
