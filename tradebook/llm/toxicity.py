@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructField
 
@@ -16,6 +16,8 @@ from tradebook.llm.texts import map_texts
 # The classifier learns from at most so many labelled documents of each class, drawn by a hash of their ids.
 ROWS_PER_CLASS = 6000
 LEAST_FOR_CUT = 20
+# Thresholds are set from counts of logits: so many bins for each unit, up to this distance from 0.
+BINS, FARTHEST = 64, 64
 
 
 @dataclass
@@ -32,59 +34,80 @@ class ToxicityModel:
         return 1 / (1 + np.exp(self.cut - self.network.logits(texts).astype(np.float64)))
 
 
-def best_cut(values: np.ndarray, labels: np.ndarray) -> float:
-    """The value that separates the labels with the best F1, halfway between two neighbouring values."""
-    order = np.argsort(-values, kind="stable")
-    hits = np.cumsum(labels[order])
-    ends = np.append(np.diff(values[order]) != 0, True)
-    f1 = np.where(ends, 2 * hits / (np.arange(1, len(hits) + 1) + labels.sum()), -1)
-    best = int(f1.argmax())
-    return float(values[order[best:best + 2]].mean())
+def best_cut(values: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> float:
+    """The value that separates toxic from clean texts with the best F1, halfway between two neighbouring values.
+
+    ``values`` are numbers of bins, and ``toxic`` and ``clean`` the weights of the texts in them.
+    """
+    order = np.argsort(-values)
+    values, hits, alarms = values[order], np.cumsum(toxic[order]), np.cumsum(clean[order])
+    best = int((2 * hits / (hits + alarms + toxic.sum())).argmax())
+    return float(values[best] + np.append(values, values[-1] - 1)[best + 1] + 1) / 2
+
+
+def logit_counts(texts: DataFrame, labels: DataFrame, network: TextCnn) -> list[Row]:
+    """``lang, bin, toxic, clean``: how many labelled texts of each language have a logit in each bin."""
+    shared = texts.sparkSession.sparkContext.broadcast(network)
+
+    def make():
+        slots = WordSlots()
+        return lambda texts: [np.floor(shared.value.logits([slots.of(t) for t in texts]).astype(np.float64) * BINS)]
+
+    found = map_texts(texts.join(labels, "doc_id"), make, [StructField("bin", DoubleType())], ["lang", "__toxic"])
+    edge = F.lit(float(BINS * FARTHEST))
+    return found.groupBy(F.coalesce("lang", F.lit("")).alias("lang"), F.greatest(-edge, F.least(edge, "bin")).alias("bin")).agg(
+        F.sum("__toxic").alias("toxic"), F.sum(1 - F.col("__toxic")).alias("clean")).collect()
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS,
                  seed: int = 7) -> ToxicityModel:
     """Train on the documents that ``labels(doc_id, toxic)`` marks 0 or 1.
 
-    At most ``rows_per_class`` documents of each class are used, whole. A fifth of
-    them is kept from training and sets the thresholds: one for all languages, at
-    which the score is 0.5, and one for each language. A threshold takes 20 documents
-    of either class; with fewer, the classifier's own even odds stand. Rows without an id, label or text are left out. Without
-    documents of both classes the model scores every text 0.
+    The classifier learns from at most ``rows_per_class`` documents of each class,
+    whole. A fifth of all documents is kept from training. Every labelled document
+    that it didn't learn from helps to set the thresholds: one for all languages, at
+    which the score is 0.5, and one for each language. Each class weighs as much as it has
+    labels. A threshold takes 20 documents of either class; with fewer, the classifier's
+    own even odds stand. An id with both labels is toxic. Rows without an id, label or text
+    are left out. Without documents of both classes to learn from the model scores every text 0.
     """
-    known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").alias("__toxic"))
-    drawn = [known.where(F.col("__toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class)
+    known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(
+        F.max("toxic").cast("int").alias("__toxic"))
+    to_learn = known.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(5)) != 0)
+    drawn = [to_learn.where(F.col("__toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class)
              for c in (0, 1)]
     # Two bounded classes: small enough to send to every machine.
-    chosen = F.broadcast(drawn[0].union(drawn[1]).dropDuplicates(["doc_id"]))
-    texts = docs.where("text is not null").select("doc_id", "text", "lang").join(chosen, "doc_id")
+    chosen = F.broadcast(drawn[0].union(drawn[1]))
+    texts = docs.where("text is not null and doc_id is not null").select("doc_id", "text", "lang")
 
     def make():
         slots = WordSlots()
         return lambda texts: [pa.array([slots.of(t).tobytes() for t in texts], pa.binary())]
 
-    rows = map_texts(texts, make, [StructField("slots", BinaryType())], keep=["doc_id", "lang", "__toxic"]).collect()
+    rows = map_texts(texts.join(chosen, "doc_id"), make, [StructField("slots", BinaryType())], ["doc_id", "__toxic"]).collect()
     rows.sort(key=lambda r: (r["doc_id"], r["slots"]))
-    words = [np.frombuffer(r["slots"], np.int32) for r in rows]
     toxic = np.array([r["__toxic"] for r in rows], np.float32)
-    languages = np.array([r["lang"] or "" for r in rows], object)
     if len(set(toxic.tolist())) < 2:
         return ToxicityModel()
-    aside = np.random.default_rng(seed).random(len(rows)) < 0.2
-    if len(set(toxic[aside].tolist())) < 2 or len(set(toxic[~aside].tolist())) < 2:
-        aside[:] = True
-        network = TextCnn(seed=seed).fit(words, toxic, seed=seed)
-    else:
-        network = TextCnn(seed=seed).fit([w for w, a in zip(words, aside, strict=True) if not a], toxic[~aside], seed=seed)
-    apart = np.flatnonzero(aside)
-    logits, truth = network.logits([words[i] for i in apart]), toxic[apart]
-    enough = min(truth.sum(), (1 - truth).sum()) >= LEAST_FOR_CUT
-    model = ToxicityModel(network, best_cut(logits, truth) if enough else 0.0)
-    scores = model.scores([words[i] for i in apart])
-    for language in sorted(set(languages[apart].tolist())):
-        own = languages[apart] == language
-        if min(truth[own].sum(), (1 - truth[own]).sum()) >= LEAST_FOR_CUT:
-            model.thresholds[language] = best_cut(scores[own], truth[own])
+    network = TextCnn(seed=seed).fit([np.frombuffer(r["slots"], np.int32) for r in rows], toxic, seed=seed)
+
+    counts = logit_counts(texts, known.join(chosen.select("doc_id"), "doc_id", "left_anti"), network)
+    languages = np.array([r["lang"] for r in counts], object)
+    bins, *apart = (np.array([r[c] for r in counts], np.float64) for c in ("bin", "toxic", "clean"))
+    # Training takes a larger share of the rarer class, so what is left is weighed up to all labels.
+    weights = [1 + learned / max(1, own.sum()) for own, learned in zip(apart, (toxic.sum(), (1 - toxic).sum()), strict=True)]
+
+    def cut(rows: np.ndarray) -> float | None:
+        if min(own[rows].sum() for own in apart) < LEAST_FOR_CUT:
+            return None
+        values, place = np.unique(bins[rows], return_inverse=True)
+        return best_cut(values, *(w * np.bincount(place, own[rows]) for w, own in zip(weights, apart, strict=True))) / BINS
+
+    model = ToxicityModel(network, cut(np.ones(len(counts), bool)) or 0.0)
+    for language in sorted(set(languages.tolist())):
+        own = cut(languages == language)
+        if own is not None:
+            model.thresholds[language] = float(1 / (1 + np.exp(model.cut - own)))
     return model
 
 
