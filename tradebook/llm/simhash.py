@@ -40,8 +40,9 @@ def fingerprint(text: str, shingle_words: int, seed: int) -> int:
     return int(np.packbits(2 * votes > last, bitorder="little").view("<i8")[0])
 
 
-def with_fingerprints(docs: DataFrame, shingle_words: int = 3, seed: int = 42) -> DataFrame:
-    """``doc_id, fingerprint`` of every row: A-Z in lower case, words between ASCII white space, repeats counted.
+def with_fingerprints(docs: DataFrame, shingle_words: int = 3, seed: int = 42,
+                      keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and the ``fingerprint`` of every row: A-Z in lower case, words between ASCII white space, repeats counted.
 
     A text with fewer words than a shingle is one shingle. A text without words,
     or a null one, has fingerprint 0.
@@ -49,7 +50,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 3, seed: int = 42) -
     def make():
         return lambda texts: [pa.array([fingerprint(t, shingle_words, seed) for t in texts], pa.int64())]
 
-    return map_texts(docs, make, [StructField("fingerprint", LongType())])
+    return map_texts(docs, make, [StructField("fingerprint", LongType())], keep)
 
 
 def covering_masks(radius: int) -> list[int]:
@@ -92,6 +93,13 @@ def close_links(prints: DataFrame, radius: int = 2) -> DataFrame:
             .where("fingerprint > b").select(F.col("fingerprint").alias("a"), "b").distinct())
 
 
+def with_roots(groups: DataFrame, radius: int) -> DataFrame:
+    """``groups``, one row for each ``fingerprint``, and the ``root`` that all fingerprints have which links connect."""
+    reached = components(close_links(groups.select("fingerprint"), radius)).withColumnsRenamed(
+        {"id": "fingerprint", "component_id": "root"})
+    return groups.join(reached, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, seed: int = 42) -> DataFrame:
     """``doc_id, fingerprint, component_id``: documents linked by ``radius`` or fewer differing bits.
 
@@ -102,9 +110,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, se
     """
     prints = stored(with_fingerprints(docs, shingle_words, seed), "fingerprints")
     groups = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    reached = components(close_links(groups.select("fingerprint"), radius)).withColumnsRenamed(
-        {"id": "fingerprint", "component_id": "root"})
-    rooted = groups.join(reached, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = with_roots(groups, radius)
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return prints.join(rooted.select("fingerprint", "root").join(named, "root"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id")
@@ -113,10 +119,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, se
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, radius: int = 2, seed: int = 42) -> DataFrame:
     """The rows of ``docs`` that stay: of each group of near-duplicates the one with the smallest id.
 
-    Of several rows with that id one stays. Rows without an id all stay, as no other row can stand for them by name.
+    Rows that share an id are told apart by a digest of their text, and each belongs to the group of its text.
+    Rows without an id all stay.
     """
-    groups = near_duplicates(docs.where("doc_id is not null"), shingle_words, radius, seed)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    copy = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    kept = docs.join(first.hint("shuffle_hash"), "doc_id").withColumn("__copy", F.row_number().over(copy))
+    row = ["doc_id", "__digest"]
+    named = docs.where("doc_id is not null").withColumn("__digest", F.xxhash64("text"))
+    prints = stored(with_fingerprints(named, shingle_words, seed, tuple(row)), "fingerprints")
+    groups = prints.groupBy("fingerprint").agg(F.min(F.struct(*row)).alias("first"))
+    first = with_roots(groups, radius).groupBy("root").agg(F.min("first").alias("first")).select("first.*")
+    copy = Window.partitionBy(*row).orderBy("__digest")
+    kept = named.join(first.hint("shuffle_hash"), row).withColumn("__copy", F.row_number().over(copy))
     return kept.where("__copy = 1").select(*docs.columns).union(docs.where("doc_id is null"))
