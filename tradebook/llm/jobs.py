@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from tradebook.llm import (
     bpe_codec,
+    centroid_clustering,
     embedding_dedup,
+    fill_in_middle,
+    lm_scoring,
     nearest_neighbours,
     secret_scan,
     simhash,
@@ -118,3 +121,29 @@ def repeated_byte_spans_removed(spark: SparkSession, tables_dir: str) -> DataFra
     """What is left of every document once strings of 100 bytes that occur earlier are removed."""
     kept = suffix_dedup.remove_repeats(read(spark, tables_dir, "documents"), window_bytes=100)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document cut in three and rearranged, with digests of the new text and of the one restored from it."""
+    moved = fill_in_middle.fill_in_middle(read(spark, tables_dir, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding, how far it lies from the centroid, and a digest of that centroid."""
+    found = centroid_clustering.cluster_vectors(read(spark, tables_dir, "embeddings"))
+    listed = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(listed, 256).alias("centroid_sha256"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of every document under a model of the corpus, from which a tenth of the ids is held out."""
+    docs = read(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    model = lm_scoring.fit_language_model(docs.where(~held_out))
+    return lm_scoring.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
