@@ -184,10 +184,12 @@ def score_texts(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = (
             others = np.flatnonzero(places < 0)
             bounds = np.searchsorted(others, np.append(0, ends)).tolist()
             others = others.tolist()
-            rare_words = [Counter(run[i] for i in others[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
+            found = [Counter([run[i] for i in others[a:b]]) for a, b in zip(bounds, bounds[1:], strict=False)]
+            rare_words = pa.StructArray.from_arrays([pa.array(chain.from_iterable(found), pa.binary()), pa.array(
+                chain.from_iterable(f.values() for f in found), pa.int64())], ["word", "n"])
             return (ends - starts, np.add.reduceat((places >= 0).astype(np.int64), starts),
                     np.add.reduceat(log_counts[places], starts), predicted - np.add.reduceat(log_units[units], starts),
-                    [[{"word": w, "n": n} for w, n in found.items()] for found in rare_words])
+                    pa.ListArray.from_arrays(np.append(0, np.cumsum([len(f) for f in found])).astype(np.int32), rare_words))
 
         return compute
 

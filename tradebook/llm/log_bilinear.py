@@ -17,6 +17,16 @@ SCORED_AT_ONCE, LEARNT_AT_ONCE = 512, 2048
 NOISE_UNITS = 64
 
 
+def summed(units: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    """The sum of the rows of each of ``count`` units."""
+    order = np.argsort(units.astype(np.int16), kind="stable")
+    units = units.take(order)
+    starts = np.flatnonzero(np.diff(units, prepend=-1))
+    totals = np.zeros((count, rows.shape[1]), np.float32)
+    totals[units[starts]] = np.add.reduceat(rows.take(order, 0), starts, axis=0)
+    return totals
+
+
 class LogBilinear:
     """Vectors of ``size`` components for ``units`` units, of which the last stands before a text begins."""
 
@@ -58,41 +68,37 @@ class LogBilinear:
         run = np.concatenate([part for text in texts for part in (start, text)])
         return run, np.flatnonzero(run != len(self.bias))
 
-    def expected(self, run: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """The predicted vector at each place."""
-        return sum(self.seen[run[at - 1 - j]] * self.distances[j] for j in range(CONTEXT))
+    def tables(self) -> np.ndarray:
+        """What each unit adds to the prediction, by its distance."""
+        return self.seen * self.distances[:, None]
 
     def learn(self, texts: list[np.ndarray], rng: np.random.Generator, squares: list[np.ndarray], rate: float) -> None:
         """One pass of noise-contrastive estimation with Adagrad over random batches, which share their noise units."""
         run, places = self.laid_out(texts)
         places = rng.permutation(places)
-        size = self.predicted.shape[1]
-        columns = np.arange(size)
         log_noise = np.log(NOISE_UNITS * self.noise)
         chances = self.noise.astype(np.float64) / self.noise.sum(dtype=np.float64)
 
-        def summed(units: np.ndarray, rows: np.ndarray, table: np.ndarray) -> np.ndarray:
-            """The sum of the rows of each unit, in the shape of ``table``."""
-            cells = (units[:, None] * size + columns).ravel()
-            return np.bincount(cells, rows.ravel(), table.size).astype(np.float32).reshape(table.shape)
-
         for first in range(0, len(places), LEARNT_AT_ONCE):
             at = places[first:first + LEARNT_AT_ONCE]
             goal = run[at]
             drawn = rng.choice(len(chances), NOISE_UNITS, p=chances)
             before = [run[at - 1 - j] for j in range(CONTEXT)]
-            vectors = [self.seen[units] for units in before]
-            expected = sum(v * c for v, c in zip(vectors, self.distances, strict=True))
-            aims, noise = self.predicted[goal], self.predicted[drawn]
+            expected = sum(table.take(units, 0) for table, units in zip(self.tables(), before, strict=True))
+            aims, noise = self.predicted.take(goal, 0), self.predicted[drawn]
             true = np.einsum("ij,ij->i", expected, aims) + (self.bias - log_noise)[goal]
-            false = expected @ noise.T + (self.bias - log_noise)[drawn]
+            false = expected @ noise.T
+            false += (self.bias - log_noise)[drawn]
             up = (1 / (1 + np.exp(-true)) - 1) / len(at)
-            down = 1 / (1 + np.exp(-false)) / len(at)
+            np.exp(np.negative(false, out=false), out=false)
+            false += 1
+            down = np.divide(np.float32(1 / len(at)), false, out=false)
             back = up[:, None] * aims + down @ noise
+            shifts = np.array([summed(units, back, len(self.seen)) for units in before])
             changes = [
-                sum(summed(units, back * c, self.seen) for units, c in zip(before, self.distances, strict=True)),
-                summed(goal, up[:, None] * expected, self.predicted) + summed(drawn, down.T @ expected, self.predicted),
-                np.array([np.einsum("ij,ij->j", back, v) for v in vectors]),
+                (shifts * self.distances[:, None]).sum(0),
+                summed(goal, up[:, None] * expected, len(self.bias)) + summed(drawn, down.T @ expected, len(self.bias)),
+                (shifts * self.seen).sum(1),
                 np.bincount(goal, up, len(self.bias)) + np.bincount(drawn, down.sum(0), len(self.bias))]
             for part, square, change in zip(self.parts, squares, changes, strict=True):
                 square += change ** 2
@@ -102,15 +108,19 @@ class LogBilinear:
         """The summed log probability of each text's units."""
         run, places = self.laid_out(texts)
         found = np.empty(len(places), np.float64)
+        # The bias enters the product as one more component, which is 1 / CONTEXT in each table.
+        tables = np.pad(self.tables(), ((0, 0), (0, 0), (0, 1)), constant_values=1 / CONTEXT)
+        aims = np.column_stack([self.predicted, self.bias]).T.copy()
+        ones = np.ones(len(self.bias), np.float32)
+        # No score is larger than this; scores are lowered where their exponentials could overflow.
+        above = max(float((np.abs(tables).max(1).sum(0) @ np.abs(aims)).max()) - 80, 0.0)
         for first in range(0, len(places), SCORED_AT_ONCE):
             at = places[first:first + SCORED_AT_ONCE]
-            scores = self.expected(run, at) @ self.predicted.T
-            scores += self.bias
+            scores = sum(table.take(run[at - 1 - j], 0) for j, table in enumerate(tables)) @ aims
+            if above:
+                scores -= scores.max(1, keepdims=True)
             own = scores[np.arange(len(at)), run[at]]
-            top = max(float(scores.max()) - 60, 0.0)
-            if top:
-                scores -= top
-            found[first:first + len(at)] = own - top - np.log(np.exp(scores, out=scores).sum(1))
+            found[first:first + len(at)] = own - np.log(np.exp(scores, out=scores) @ ones)
         ends = np.cumsum([len(t) for t in texts])
         totals = np.append(0, np.cumsum(found))
         return totals[ends] - totals[np.append(0, ends[:-1])]
