@@ -23,9 +23,11 @@ from pyspark.sql.types import BinaryType, StringType, StructField
 from tradebook.llm.texts import map_texts
 from tradebook.llm.tokenizer_file import ids_of, load_tokenizer, read_tokenizer
 
-# Words a worker remembers before it starts its cache anew, and the longest of them in bytes.
-CACHED_WORDS = 600_000
+# Words a worker remembers before it starts its cache anew, and the longest of them in bytes: 40 MB at most. A word
+# is remembered once it has been seen in a second batch, which one of so many marks shows, as most words never come back.
+CACHED_WORDS = 200_000
 CACHED_WORD_BYTES = 64
+SEEN_MARKS = 1 << 21
 NEVER = np.int64(1 << 40)
 # Stands for the end of a word in the matched text; byte-level pieces never hold a line break.
 WORD_END = "\n"
@@ -104,18 +106,21 @@ class BpeCodec:
             self.widths[i] = len(form)
         self.matcher.make_automaton()
         self.known: dict[bytes, bytes] = {}
+        self.seen = bytearray(SEEN_MARKS)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
         split = [t.encode().split() for t in texts]
         if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        known = self.known
+            self.known, self.seen = {}, bytearray(SEEN_MARKS)
+        known, seen = self.known, self.seen
         missing = [w for w in set(chain.from_iterable(split)) if w not in known]
         known.update(zip(missing, self.encode_words([w.decode() for w in missing]), strict=True))
         result = [b"".join(map(known.__getitem__, words)) for words in split]
         for word in missing:
-            if len(word) > CACHED_WORD_BYTES:
+            mark = hash(word) % SEEN_MARKS
+            if not seen[mark] or len(word) > CACHED_WORD_BYTES:
+                seen[mark] = 1
                 del known[word]
         return result
 

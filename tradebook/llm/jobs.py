@@ -95,8 +95,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     def held_out(doc_id: str) -> Column:
         return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
 
-    model = toxicity.fit_toxicity(docs, labels.where(~held_out("doc_id")))
-    return toxicity.score_toxicity(docs, model).select(
+    return toxicity.score_toxicity(docs, labels.where(~held_out("doc_id"))).select(
         "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -55,10 +55,28 @@ class TextCnn:
         self.weights = rng.normal(0, 0.3, len(WIDTHS) * filters).astype(np.float32)
         self.bias = np.zeros(1, np.float32)
 
+    def start_from_counts(self, texts: list[np.ndarray], labels: np.ndarray) -> None:
+        """Let the first filter see how much more often a word's slots occur in texts of label 1, in standard errors.
+
+        With few texts to learn from, this points the training to the words that matter.
+        """
+        word, stem = (np.zeros((2, SLOTS)) for _ in range(2))
+        for text, label in zip(texts, labels, strict=True):
+            for table, slots in ((word, text >> 16), (stem, text & 0xFFFF)):
+                table[int(label), np.unique(slots)] += 1
+        sizes = np.array([[len(labels) - labels.sum()], [labels.sum()]])
+        for table, first in ((word, 0), (stem, SLOTS)):
+            share = (table.sum(0) + 1) / (len(labels) + 2)
+            gap = table[1] / sizes[1] - table[0] / sizes[0]
+            self.vectors[first:first + SLOTS, 0] = 0.1 * gap / np.sqrt(share * (1 - share) * (1 / sizes).sum())
+        self.kernels[0][0, :, 0] = np.eye(self.vectors.shape[1])[0]
+        self.weights[0] = 1
+
     def fit(self, texts: list[np.ndarray], labels: np.ndarray, epochs: int = 8, batch: int = 32, rate: float = 0.05,
             seed: int = 7) -> TextCnn:
         """Minimise the log loss with Adagrad over random batches of whole texts."""
         rng = np.random.default_rng(seed)
+        self.start_from_counts(texts, labels)
         parts = [self.vectors, *self.kernels, self.offsets, self.weights, self.bias]
         squares = [np.full(p.shape, 1e-6, np.float32) for p in parts]
 

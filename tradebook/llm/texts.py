@@ -47,5 +47,7 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable[[list[str]], Sequence
                 yield pa.RecordBatch.from_arrays(
                     [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type)
                      for c, f in zip(columns, arrow, strict=True)], schema=arrow)
+        # The worker lives on for other tasks, which may need the memory elsewhere.
+        pa.default_memory_pool().release_unused()
 
     return docs.select(*dict.fromkeys([*kept, text])).mapInArrow(run, schema)
