@@ -17,12 +17,12 @@ from tradebook.llm.secret_scan import redact_secrets
 from tradebook.llm.shared_storage import stored
 from tradebook.llm.simhash import keep_one_of_each_group
 from tradebook.llm.source_mixing import mix
-from tradebook.llm.toxicity import fit_toxicity, reject_toxic
+from tradebook.llm.toxicity import reject_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier trained on ``labels`` doesn't reject."""
-    return reject_toxic(docs, fit_toxicity(docs, jobs.read(spark, sf_dir, "labels")))
+    return reject_toxic(docs, jobs.read(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
