@@ -21,8 +21,6 @@ from tradebook.llm.texts import slices
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 MARKER_PATTERN = "<[PSM]>"
-# Text bytes rearranged at once: each character takes some 40 bytes on the way. A longer text is handled alone.
-SLICE_BYTES = 1_000_000
 PREFIX_PART, MIDDLE_PART, SUFFIX_PART = 0, 1, 2
 
 
@@ -98,7 +96,7 @@ def fill_in_middle(docs: DataFrame, salt: int = 1, plain_percent: int = 10, suff
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, "text", SLICE_BYTES):
+            for rows in slices(batch, "text"):
                 first, second = rows.column("first"), rows.column("second")
                 moved = pc.not_equal(rows.column("form"), "plain")
                 yield pa.RecordBatch.from_arrays(
