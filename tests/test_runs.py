@@ -182,7 +182,7 @@ def test_run_narrative_and_flattened_records(spark, scratch_dir):
 
 def test_streamed_files_are_known_to_the_cycle_and_a_bad_one_marks_only_itself(spark, scratch_dir, monkeypatch):
     from tradebook.operators.ledger import new_files
-    from tradebook.streaming.file_stream import LandingStream
+    from tradebook.streaming.file_stream import LandingStream, landing_folder
 
     bad = "trades_20260403_tst_000003.csv"
     landing = f"{scratch_dir}/landing"
@@ -200,7 +200,8 @@ def test_streamed_files_are_known_to_the_cycle_and_a_bad_one_marks_only_itself(s
 
     monkeypatch.setattr(LandingStream, "_process_files", fail_on_bad)
     ledger = RunLedger(spark, f"{scratch_dir}/ledger")
-    stream = LandingStream(spark, landing, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint", ledger=ledger)
+    stream = LandingStream(spark, landing_folder(spark, landing), landing, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint",
+                           ledger=ledger)
     stream.run_available()
     listed = spark.createDataFrame([(f"{landing}/{n}", n) for n in (A, B, bad)], "path string, file_name string")
     known = {r.file_name: r.processed for r in new_files(listed, ledger.records()).collect()}

@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tradebook.columns import FILE_COLUMN, GOLD_DATASETS
-from tradebook.operators.audit import outcome_counts, rejection_summary_lines
+from tradebook.operators.audit import rejection_summary_lines
 from tradebook.operators.clean import clean_trades, money_as_double
-from tradebook.operators.validate import rejected_rows, valid_rows
+from tradebook.operators.validate import is_rejected, is_warned, valid_rows
 from tradebook.plans.batch import TradeBatch, gold_tables, rejected_table, requested_datasets, warnings_table
 from tradebook.sinks.database import write_table
 from tradebook.sinks.files import read_by_file, write_by_file, write_parquet
-from tradebook.session import utc_today
+from tradebook.session import new_work_dir, utc_today
 from tradebook.sources.bronze import conform_bronze
 
 GOLD_FORMATS = ("parquet", "database")
@@ -116,47 +116,31 @@ def silver_stage(
 ) -> SilverOutputs:
     """Validate, apply the gate, clean, and write the three silver tables.
 
-    With the gate on, rejected rows are counted first and the stage raises
-    :class:`RejectionGateError` (carrying the rejection summary) before
-    anything is written. The three tables are written even when empty.
+    The flagged rows are stored once and counted on the way. With the gate on they
+    are staged in the session's work folder instead of the run's, and the stage raises
+    :class:`RejectionGateError` (carrying the rejection summary) if any was
+    rejected, before a table of the run is written. The three tables are written even when empty.
     """
     batch = TradeBatch(bronze, per_file=per_file, ingested_at=ingested_at)
     files = list(files) if files is not None else None
-    if fail_on_validation_error:
-        rejected = rejected_rows(batch.flagged).count()
-        if rejected:
-            raise RejectionGateError(rejected, rejection_summary_lines(batch.flagged))
-    write_by_file(batch.flagged, layout.flagged, files)
+    staged = new_work_dir(spark, "flagged") if fail_on_validation_error else layout.flagged
+    counts = write_by_file(batch.flagged, staged, files, metrics={
+        "bronze": F.count(F.lit(1)), "valid": F.count_if(~is_rejected()), "rejected": F.count_if(is_rejected()),
+        "warnings": F.count_if(is_warned())})
 
     def read(path: str) -> DataFrame:
         df = read_by_file(spark, path)
         return df if files is None else df.where(F.col(FILE_COLUMN).isin(*files))
 
-    flagged = read(layout.flagged)
-    # The three tables are cut from the flagged rows, so one aggregation gives every count: per file
-    # when the run names its files (a list the caller already holds), else one row for the batch.
-    counts = outcome_counts(flagged, by=[FILE_COLUMN] if files is not None else []).collect()
-    with_valid = {r[FILE_COLUMN] for r in counts if r["valid_count"]} if files is not None else None
-    with_rejected = {r[FILE_COLUMN] for r in counts if r["rejected_count"]} if files is not None else None
-    with_warned = {r[FILE_COLUMN] for r in counts if r["warning_count"]} if files is not None else None
+    flagged = read(staged)
+    if fail_on_validation_error and counts["rejected"]:
+        raise RejectionGateError(counts["rejected"], rejection_summary_lines(flagged))
     # The flagged rows are read back by file, so the three tables need no second rebalance.
-    write_by_file(clean_trades(valid_rows(flagged), batch.ingested_at), layout.valid_trades, files, with_valid,
-                  rebalance=False)
-    write_by_file(rejected_table(flagged), layout.rejected_trades, files, with_rejected, rebalance=False)
-    write_by_file(warnings_table(flagged), layout.warnings, files, with_warned, rebalance=False)
-    out = SilverOutputs(
-        flagged=flagged,
-        valid_trades=read(layout.valid_trades),
-        rejected_trades=read(layout.rejected_trades),
-        warnings=read(layout.warnings),
-    )
-    out.counts = {
-        "bronze": sum(r["bronze_count"] for r in counts),
-        "valid": sum(r["valid_count"] for r in counts),
-        "rejected": sum(r["rejected_count"] for r in counts),
-        "warnings": sum(r["warning_count"] for r in counts),
-    }
-    return out
+    write_by_file(clean_trades(valid_rows(flagged), batch.ingested_at), layout.valid_trades, files, rebalance=False)
+    write_by_file(rejected_table(flagged), layout.rejected_trades, files, rebalance=False)
+    write_by_file(warnings_table(flagged), layout.warnings, files, rebalance=False)
+    return SilverOutputs(flagged=flagged, valid_trades=read(layout.valid_trades),
+                         rejected_trades=read(layout.rejected_trades), warnings=read(layout.warnings), counts=counts)
 
 
 def daily_summary_frame(tables: Mapping[str, DataFrame], report_date: dt.date) -> DataFrame:

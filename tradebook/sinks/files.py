@@ -9,25 +9,24 @@ AQE splits a file that holds a large share of the rows over several tasks.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
+import datetime as dt
+from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradebook.columns import FILE_COLUMN
+from tradebook.operators.joins import lookup_join
 
 # Hidden directory holding an empty file with the schema of a table that has no rows.
 SCHEMA_DIR = "_schema"
 
-# Characters Spark escapes in partition directory names (``%XX``), plus control characters.
-PARTITION_ESCAPE = '"#%\'*/:=?\\\x7f{[]^'
-
-
-def escape_partition_value(value: str) -> str:
-    """A partition value as Spark writes it in a ``name=value`` directory."""
-    return "".join(f"%{ord(ch):02X}" if ch in PARTITION_ESCAPE or ord(ch) < 0x20 else ch for ch in value)
+# Hidden directory naming the files that later runs replaced, with the run of each; and the run that wrote a row.
+# Runs are named by their time, so later ones sort behind.
+REPLACED_DIR = "_replaced"
+RUN_COLUMN = "_run"
+REPLACED_SCHEMA = f"{FILE_COLUMN} string, run string"
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
@@ -36,64 +35,48 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
-def write_by_file(df: DataFrame, path: str, files: Iterable[str] | None = None,
-                  present: Iterable[str] | None = None, rebalance: bool = True) -> str:
+def write_by_file(df: DataFrame, path: str, files: Iterable[str] | None = None, rebalance: bool = True,
+                  metrics: Mapping[str, Column] | None = None) -> dict[str, int]:
     """Write rows partitioned by ``source_file``, replacing the whole table or only ``files``.
 
     Without ``files`` the rows are the whole table: partitions of an earlier
     run go, also those of files that have no rows any more. With ``files``,
-    dynamic overwrite replaces the partitions that receive rows, and listed
-    files without rows in ``df`` get an empty partition written explicitly.
-    ``present`` names the files that do have rows, when the caller already
-    knows; otherwise it is found with one pass over ``source_file``. Rows
+    dynamic overwrite replaces the partitions that receive rows. The files are
+    also listed beside the table, with this run; :func:`read_by_file` skips what older runs
+    wrote for them, so a file without rows takes no write of its own. Rows
     read from a table already partitioned by file need no ``rebalance``:
     each of their splits holds one file's rows.
+
+    ``metrics`` are aggregates over the rows, taken while they are written and returned by name.
+    They are observed behind the last exchange, where a task run again isn't counted twice.
     """
+    spark = df.sparkSession
+    run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
     rows = df.hint("rebalance", FILE_COLUMN) if rebalance else df
-    (rows.write.mode("overwrite")
+    observation = Observation()
+    if metrics:
+        rows = rows.observe(observation, *[value.alias(name) for name, value in metrics.items()])
+    (rows.withColumn(RUN_COLUMN, F.lit(run)).write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if files is None else "dynamic")
         .partitionBy(FILE_COLUMN)
         .parquet(path))
-    if files:
-        files = list(files)
-        if present is None:
-            present = {r[0] for r in df.where(F.col(FILE_COLUMN).isin(*files)).select(FILE_COLUMN).distinct().collect()}
-        present = set(present)
-        empty = df.drop(FILE_COLUMN).limit(0)
-        for name in files:
-            if name not in present:
-                empty.write.mode("overwrite").parquet(f"{path}/{FILE_COLUMN}={escape_partition_value(name)}")
-    if not partitions_present(df.sparkSession, path):
-        df.limit(0).write.mode("overwrite").parquet(f"{path}/{SCHEMA_DIR}")
-    return path
-
+    if files is not None:
+        listed = spark.createDataFrame([(name, run) for name in files], REPLACED_SCHEMA)
+        listed.coalesce(1).write.mode("append").parquet(f"{path}/{REPLACED_DIR}")
+    if not has_rows(spark, path):
+        df.limit(0).withColumn(RUN_COLUMN, F.lit(run)).write.mode("overwrite").parquet(f"{path}/{SCHEMA_DIR}")
+    return {name: value or 0 for name, value in observation.get.items()} if metrics else {}
 
-def unescape_partition_value(text: str) -> str:
-    return re.sub(r"%([0-9A-Fa-f]{2})", lambda m: chr(int(m.group(1), 16)), text)
 
-
-def partitions_present(spark, path: str) -> set[str]:
-    """The ``source_file`` values that have data files under ``path``, from
-    the file listing of the table (no Spark job)."""
+def has_rows(spark: SparkSession, path: str) -> bool:
+    """Whether any data file lies under ``path``, from the file listing of the table (no Spark job)."""
     try:
-        files = spark.read.parquet(path).inputFiles()
+        return bool(spark.read.parquet(path).inputFiles())
     except AnalysisException:
-        return set()
-    marker = f"/{FILE_COLUMN}="
-    found = set()
-    for f in files:
-        if marker in f:
-            found.add(unescape_partition_value(f.split(marker, 1)[1].split("/", 1)[0]))
-    return found
-
-
-def replace_file_partitions(df: DataFrame, path: str, files: Iterable[str]) -> str:
-    """Replace the partitions of ``files`` (and only those) with the rows of ``df``."""
-    files = list(files)
-    return write_by_file(df.where(F.col(FILE_COLUMN).isin(*files)), path, files)
+        return False
 
 
-def read_by_file(spark, path: str) -> DataFrame:
+def read_by_file(spark: SparkSession, path: str) -> DataFrame:
     """A table written by :func:`write_by_file`, with ``source_file`` back as a column.
 
     A table with no rows has no data files to take a schema from; its schema
@@ -101,6 +84,13 @@ def read_by_file(spark, path: str) -> DataFrame:
     Spark's file listing skips).
     """
     try:
-        return spark.read.option("basePath", path).parquet(path)
+        rows = spark.read.option("basePath", path).parquet(path)
+    except AnalysisException:
+        return spark.read.parquet(f"{path}/{SCHEMA_DIR}").drop(RUN_COLUMN)
+    try:
+        replaced = spark.read.schema(REPLACED_SCHEMA).parquet(f"{path}/{REPLACED_DIR}")
     except AnalysisException:
-        return spark.read.parquet(f"{path}/{SCHEMA_DIR}")
+        return rows.drop(RUN_COLUMN)
+    latest = replaced.groupBy(FILE_COLUMN).agg(F.max("run").alias("_latest"))
+    current = lookup_join(rows, latest, [FILE_COLUMN]).where(F.col("_latest").isNull() | (F.col(RUN_COLUMN) >= F.col("_latest")))
+    return current.select(*[c for c in rows.columns if c != RUN_COLUMN])
