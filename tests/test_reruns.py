@@ -64,7 +64,7 @@ def test_missing_input_is_an_error(spark, scratch_dir):
 
 
 @pytest.mark.parametrize("text,positive,whole", [("1e-30", True, False), ("0e5", False, True), ("1e-20000000", True, False),
-                                                 ("-1e-30", False, False), ("5e3", True, True)])
+                                                 ("-1e-30", False, False), ("5e3", True, True), ("5e0000", True, True), ("5e-0001", True, False)])
 def test_tiny_quantities_keep_their_sign(spark, text, positive, whole):
     q = parse_quantity(F.lit(text))
     assert tuple(spark.range(1).select(q > 0, q == F.floor(q)).first()) == (positive, whole)
@@ -74,6 +74,11 @@ def test_long_fractions_of_seconds_are_dates(spark):
     assert spark.range(1).select(parse_date(F.lit("2026-02-11T23:59:59.999999999999"))).first()[0] == DAY
 
 
+def test_second_sixty_is_no_time(spark):
+    texts = ["2026-02-11 23:59:60", "2026-02-11T10:00:60.5", "2026-02-11 23:59:59"]
+    assert [spark.range(1).select(parse_date(F.lit(t))).first()[0] for t in texts] == [None, None, DAY]
+
+
 def test_table_counts(spark):
     tables = {"full": spark.range(3), "none": spark.range(0)}
     assert {tuple(r) for r in table_counts(tables).collect()} == {("full", 3, False, False), ("none", 0, True, False)}

@@ -36,7 +36,7 @@ def date_format_code(text: Column) -> Column:
 def timestamp_from_parts(text: Column, code: Column) -> Column:
     """The instant a trimmed date text of a known format names, or null when it is not a real one.
 
-    The fields sit at fixed positions. Fractions beyond microseconds are cut off.
+    The fields sit at fixed positions. Fractions beyond microseconds are cut off. Second 60 is not a time of day.
     """
     iso, compact, us = code == 1, code == 2, code == 3
     year = F.when(iso | compact, _int(text, 1, 4)).when(us, _int(text, 7, 4))
@@ -49,7 +49,7 @@ def timestamp_from_parts(text: Column, code: Column) -> Column:
         F.when(has_time & (F.length(text) > 16), F.substring(text, 18, 9).try_cast("decimal(16,6)")),
         F.lit(0).cast("decimal(16,6)"),
     )
-    return F.when(code.isNotNull(), F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds))
+    return F.when(code.isNotNull() & (seconds < 60), F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds))
 
 
 def with_parsed_dates(df, columns: dict[str, str]):

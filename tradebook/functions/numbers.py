@@ -33,7 +33,7 @@ def number_from_text(text: Column, dtype: DecimalType) -> Column:
     Exponents of four digits and more count as 999, which is as much out of
     range; taken as written, one such cell would keep a task busy.
     """
-    usual = F.when(text.rlike(r"[eE][+-]?\d{4}"), F.regexp_replace(text, r"[eE]([+-]?)0*(\d{0,3})\d*$", "e$1$2")).otherwise(text)
+    usual = F.when(text.rlike(r"[eE][+-]?\d{4}"), F.regexp_replace(text, r"[eE]([+-]?)0*(\d{1,3})\d*$", "e$1$2")).otherwise(text)
     return F.when(text.rlike(NUMBER_PATTERN), usual.try_cast(dtype))
 
 

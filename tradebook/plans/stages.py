@@ -5,6 +5,7 @@ read back by the next stage, so every output of a run sees the same rows and
 each stage can be rerun on its own. Layout under the run folder::
 
     bronze/source_file=<file>/...            raw text rows
+    column_report/...                        columns each file lacks or adds, when asked for
     silver/_flagged/source_file=<file>/...   rows with their tags (staging)
     silver/valid_trades/...                  typed valid trades
     silver/rejected_trades/...               raw rejected rows + reason text
@@ -64,6 +65,10 @@ class RunLayout:
     def bronze(self) -> str:
         return f"{self.root}/bronze"
 
+    @property
+    def column_report(self) -> str:
+        return f"{self.root}/column_report"
+
     @property
     def flagged(self) -> str:
         return f"{self.root}/silver/_flagged"

@@ -20,13 +20,17 @@ def double_text(c: Column) -> Column:
     """Shortest text that reads back to the same double, never in exponent form.
 
     Spark already writes values between 1e-3 and 1e7 that way ('213.45',
-    '310.0'); others come out as e.g. '1.0E-4' and are expanded through an
-    exact decimal, dropping trailing zeros but keeping one after the point.
+    '310.0'); others come out as e.g. '1.0E-4', whose decimal point is moved.
     """
     text = c.cast("string")
-    expanded = text.try_cast("decimal(38,18)").cast("string")
-    expanded = F.regexp_replace(F.regexp_replace(expanded, "0+$", ""), r"\.$", ".0")
-    return F.when(c.isNull(), F.lit(None)).when(~text.contains("E"), text).otherwise(F.coalesce(expanded, text))
+    power = F.substring_index(text, "E", -1).try_cast("int")
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_replace(F.substring_index(text, "E", 1), "[-.]", ""), "0+$", "")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    padded = F.rpad(digits, F.greatest(F.length(digits), power + 1), F.lit("0"))
+    rest = F.substring(padded, power + 2, F.length(padded))
+    large = F.concat(sign, F.substring(padded, F.lit(1), power + 1), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(~text.contains("E"), text).when(power < 0, small).otherwise(large)
 
 
 def instant_text(c: Column, ntz: bool = False) -> Column:
