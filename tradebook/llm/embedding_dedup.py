@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tradebook.llm.components import components
 from tradebook.llm.shared_storage import stored
-from tradebook.llm.vectors import comparable, matrix
+from tradebook.llm.vectors import comparable, matrices, matrix
 
 BLOCK_DIMENSIONS = 8
 # Rotated components are rounded to whole multiples of 1 / GRID. Squared distances of them are exact in
@@ -144,39 +144,53 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     Two rows are linked if their cosine is ``threshold`` or more. ``n_links``
     counts the other rows linked directly; ``component_id`` is the smallest
     ``vec_id`` that links reach, the row's own included. Equal vectors are compared
-    once and counted in full. Rows that cannot be compared (see
+    once and counted in full. Vectors of different lengths have no cosine, so each
+    is compared with those of its own length. Rows that cannot be compared (see
     :func:`~tradebook.llm.vectors.comparable`) link with nothing.
     """
     rows = vectors.select("vec_id", "embedding")
     distinct = stored(comparable(rows).groupBy("embedding").agg(F.min("vec_id").alias("first_id"),
                                                                 F.count("*").alias("copies"))
                       .withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
-    sample = matrix(distinct.orderBy(F.xxhash64("node")).limit(LAYOUT_ROWS).select("embedding").toArrow()["embedding"])
+    sample = distinct.orderBy(F.xxhash64("node")).limit(LAYOUT_ROWS).select("embedding").toArrow()["embedding"]
     alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     if not len(sample):
         return alone
-    join = RangeJoin.laid_out(sample, distinct.count(), threshold)
+    total = distinct.count()
+    joins = {values.shape[1]: RangeJoin.laid_out(values, total * len(values) // len(sample), threshold)
+             for _, values in matrices(sample)}
+
+    def join_of(length: int) -> RangeJoin:
+        """The range join for vectors of a length. One too rare for the layout rows has a single cell in each block."""
+        if length not in joins:
+            joins[length] = RangeJoin.laid_out(np.ones((1, length)), 1, threshold)
+        return joins[length]
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            turned = join.rotated(matrix(batch["embedding"]))
-            for number, (block, cells) in enumerate(zip(join.blocks, join.cells, strict=True)):
-                point, cell, home = cells.visits(turned[:, block], join.budgets[number])
-                part = batch.take(pa.array(point))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(point), number, np.int32)), pa.array(cell.astype(np.int32)), pa.array(home),
-                     part["node"], part["copies"], part["embedding"]],
-                    ["block", "cell", "home", "node", "copies", "embedding"])
+            for rows_of_length, values in matrices(batch["embedding"]):
+                length = values.shape[1]
+                join = join_of(length)
+                turned = join.rotated(values)
+                for number, (block, cells) in enumerate(zip(join.blocks, join.cells, strict=True)):
+                    point, cell, home = cells.visits(turned[:, block], join.budgets[number])
+                    part = batch.take(pa.array(rows_of_length[point]))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(point), length, np.int32)), pa.array(np.full(len(point), number, np.int32)),
+                         pa.array(cell.astype(np.int32)), pa.array(home), part["node"], part["copies"], part["embedding"]],
+                        ["length", "block", "cell", "home", "node", "copies", "embedding"])
 
     kind = distinct.schema["embedding"].dataType.simpleString()
     dealt = distinct.select("node", "copies", "embedding").mapInArrow(
-        visits, f"block int, cell int, home boolean, node long, copies long, embedding {kind}")
+        visits, f"length int, block int, cell int, home boolean, node long, copies long, embedding {kind}")
     # A full cell is cut into parts. Every part of its own rows meets itself, the later ones and all visitors.
+    place = ["length", "block", "cell"]
     seen = distinct.select("node", "copies", "embedding").mapInArrow(
-        lambda batches: (b.select(["block", "cell"]) for b in visits(batches)), "block int, cell int")
-    sizes = seen.groupBy("block", "cell").agg(F.ceil(F.count("*") / (2 * ROWS_PER_CELL)).cast("int").alias("parts"))
-    # There are few cells, whatever the number of vectors: the layout rows bound them.
-    placed = dealt.join(F.broadcast(sizes), ["block", "cell"]).withColumn(
+        lambda batches: (b.select(place) for b in visits(batches)), "length int, block int, cell int")
+    sizes = seen.groupBy(place).agg(F.ceil(F.count("*") / (2 * ROWS_PER_CELL)).cast("int").alias("parts"))
+    # There are few full cells, whatever the number of vectors: the layout rows bound them.
+    placed = dealt.join(F.broadcast(sizes.where("parts > 1")), place, "left").withColumn(
+        "parts", F.coalesce("parts", F.lit(1))).withColumn(
         "part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     others = F.sequence(F.lit(0), F.col("parts") - 1)
     met = F.when(F.col("home"), F.sequence(F.lit(0), F.col("part"))).otherwise(others)
@@ -192,6 +206,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
         owners = np.flatnonzero(home & (part == a))
         visitors = np.concatenate([np.flatnonzero(home & (part == b)), np.flatnonzero(~home & (part == b))])
         values = matrix(tile["embedding"])
+        join = join_of(values.shape[1])
         links, labels = np.zeros(len(node), np.int64), np.arange(len(node))
         for i, j in join.linked(block, values[owners], values[visitors], starts_with_a=a == b):
             i, j = owners[i], visitors[j]
@@ -202,8 +217,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
         told = np.flatnonzero((links > 0) | (labels != np.arange(len(node))))
         return pa.table({"a": node[told], "b": node[labels[told]], "n_links": links[told]})
 
-    found = stored(tiles.select("block", "cell", "tile.a", "tile.b", "home", "part", "node", "copies", "embedding")
-                   .groupBy("block", "cell", "a", "b").applyInArrow(compare, "a long, b long, n_links long"), "links")
+    found = stored(tiles.select(*place, "tile.a", "tile.b", "home", "part", "node", "copies", "embedding")
+                   .groupBy(*place, "a", "b").applyInArrow(compare, "a long, b long, n_links long"), "links")
     counted = found.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("near"))
     reached = components(found.where("a <> b")).withColumnsRenamed({"id": "node", "component_id": "root"})
     grouped = distinct.join(counted, "node", "left").join(reached, "node", "left").select(

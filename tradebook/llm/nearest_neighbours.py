@@ -61,14 +61,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
 
     Queries are the rows of ``vectors(vec_id, embedding)`` for which ``is_query``
     holds; candidates are all rows with another ``vec_id``. Ties go to the smaller
-    ``vec_id``. Rows that cannot be compared take no part (see
+    ``vec_id``. Vectors of different lengths have no product, so each is compared
+    with those of its own length. Rows that cannot be compared take no part (see
     :func:`~tradebook.llm.vectors.comparable`), nor do rows without an id. Each
     repeated query row gets its own ranks.
     """
     rows = comparable(vectors.where("vec_id is not null").select(
         F.col("vec_id").cast("long"), "embedding", F.coalesce(is_query, F.lit(False)).alias("is_query")))
     # Row numbers deal rows evenly, whatever their ids and values.
-    rows = rows.withColumn("row", F.monotonically_increasing_id())
+    rows = rows.withColumn("row", F.monotonically_increasing_id()).withColumn("length", F.size("embedding"))
     size = rows.agg(F.count("*").alias("all"), F.count_if("is_query").alias("queries")).first()
     row_blocks, query_blocks = (max(1, -(-n // BLOCK_ROWS)) for n in size)
 
@@ -92,7 +93,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
         return pa.table({"query_row": numbers[asks][at], "query_id": ids[asks][at], "vec_id": ids[~asks][row],
                          "score": score})
 
-    found = tiles.groupBy("a", "b").applyInArrow(compare, "query_row long, query_id long, vec_id long, score double")
+    found = tiles.groupBy("length", "a", "b").applyInArrow(compare, "query_row long, query_id long, vec_id long, score double")
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Keep the best ``k`` of each query in a heap; the rows of a query follow each other."""

@@ -12,7 +12,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
@@ -72,25 +72,36 @@ def signed(value: int) -> int:
 def close_links(prints: DataFrame, radius: int = 2) -> DataFrame:
     """Links ``a, b`` that connect all distinct ``fingerprint`` values within ``radius`` differing bits.
 
-    Fingerprints that share a masked value with no other are done. The rest list
-    the values within half the radius of them; two fingerprints within an even
-    radius always share such a midpoint, and whatever shares one is within the
-    radius. So each is linked to the least of a midpoint, and a group of any size
-    gives as many rows as it has members, never its pairs.
+    Every such pair shares the bucket of a mask that hides its differing bits, and
+    links are looked for in buckets alone. Two fingerprints that have a bucket to
+    themselves are compared. In a fuller one, each lists the values within half the
+    radius of it over the hidden bits: two fingerprints within an even radius
+    share such a midpoint, and whatever shares one is within the radius. Each is
+    linked to the least of a midpoint, so a bucket of any size gives rows in
+    proportion to its members, never its pairs.
     """
     if radius % 2:
         raise ValueError("the radius must be even")
-    masks = F.array(*[F.lit(signed(m)) for m in covering_masks(radius)])
-    keyed = prints.select("fingerprint", F.posexplode(masks).alias("mask", "bits")).select(
+    masks = covering_masks(radius)
+    keyed = prints.select("fingerprint", F.posexplode(F.array(*[F.lit(signed(m)) for m in masks])).alias("mask", "bits")).select(
         "fingerprint", "mask", F.col("fingerprint").bitwiseAND(F.col("bits")).alias("key"))
-    buckets = keyed.groupBy("mask", "key").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
-    near = (keyed.join(buckets.where("low < high"), ["mask", "key"]).select("fingerprint").distinct())
-    flips = [sum(1 << i for i in chosen) for n in range(radius // 2 + 1) for chosen in combinations(range(BITS), n)]
-    midpoints = near.select("fingerprint", F.explode(F.array(*[F.lit(signed(f)) for f in flips])).alias("flip")).select(
-        "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("midpoint"))
-    least = midpoints.groupBy("midpoint").agg(F.min("fingerprint").alias("b"), F.max("fingerprint").alias("high"))
-    return (midpoints.join(least.where("b < high"), "midpoint")
-            .where("fingerprint > b").select(F.col("fingerprint").alias("a"), "b").distinct())
+    buckets = stored(keyed.groupBy("mask", "key").agg(
+        F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"), F.count("*").alias("members"))
+        .where("low < high"), "buckets")
+    pairs = buckets.where("members = 2").where(F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= radius).select(
+        F.col("high").alias("a"), F.col("low").alias("b"))
+
+    def flips(mask: int) -> Column:
+        hidden = [i for i in range(BITS) if not mask >> i & 1]
+        return F.array(*[F.lit(signed(sum(1 << i for i in chosen)))
+                         for n in range(radius // 2 + 1) for chosen in combinations(hidden, n)])
+
+    midpoints = keyed.join(buckets.where("members > 2").select("mask", "key"), ["mask", "key"]).select(
+        "fingerprint", "mask", F.explode(F.element_at(F.array(*map(flips, masks)), F.col("mask") + 1)).alias("flip")).select(
+        "fingerprint", "mask", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("midpoint"))
+    least = midpoints.groupBy("mask", "midpoint").agg(F.min("fingerprint").alias("b"), F.max("fingerprint").alias("high"))
+    return (midpoints.join(least.where("b < high"), ["mask", "midpoint"])
+            .where("fingerprint > b").select(F.col("fingerprint").alias("a"), "b").union(pairs).distinct())
 
 
 def with_roots(groups: DataFrame, radius: int) -> DataFrame:
@@ -120,13 +131,16 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, radius: int
     """The rows of ``docs`` that stay: of each group of near-duplicates the one with the smallest id.
 
     Rows that share an id are told apart by a digest of their text, and each belongs to the group of its text.
-    Rows without an id all stay.
+    A row without an id stays only if no row of its group has one, and then the one with the smallest digest.
     """
-    row = ["doc_id", "__digest"]
-    named = docs.where("doc_id is not null").withColumn("__digest", F.xxhash64("text"))
+    row = ["__unnamed", "__id", "__digest"]
+    keyed = docs.withColumns({"__unnamed": F.col("doc_id").isNull(), "__id": F.coalesce("doc_id", F.lit(0)),
+                              "__digest": F.xxhash64("text")})
+    # Equal texts without an id are one row from here on. They are combined before they are shuffled.
+    named = keyed.where("not __unnamed").union(keyed.where("__unnamed").dropDuplicates(["__digest"]))
     prints = stored(with_fingerprints(named, shingle_words, seed, tuple(row)), "fingerprints")
     groups = prints.groupBy("fingerprint").agg(F.min(F.struct(*row)).alias("first"))
     first = with_roots(groups, radius).groupBy("root").agg(F.min("first").alias("first")).select("first.*")
     copy = Window.partitionBy(*row).orderBy("__digest")
     kept = named.join(first.hint("shuffle_hash"), row).withColumn("__copy", F.row_number().over(copy))
-    return kept.where("__copy = 1").select(*docs.columns).union(docs.where("doc_id is null"))
+    return kept.where("__copy = 1").select(*docs.columns)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import math
+import warnings
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,17 +83,20 @@ def even_weights(tokens: dict[str, float], power: float = 0.7) -> dict[str, floa
 
 
 def document_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None = None,
-                   keep: tuple[str, ...] = ("doc_id",), tolerance: float = 1e-4, steps: int = 60) -> DataFrame:
+                   keep: tuple[str, ...] = ("doc_id",), tolerance: float = 1e-4, steps: int = 60,
+                   growth: float = 3.0) -> DataFrame:
     """The columns ``keep`` of ``docs``, ``tokens``, ``membership`` and ``rate``.
 
     ``rate`` says how often a document should be read. Weighted by it, the
     expected tokens of each domain of ``labelled(text, domain)`` have the shares
-    ``weights``, within ``tolerance`` or as near as ``steps`` steps come. Without
-    ``weights``, small domains are lifted by :func:`even_weights`. Rates are scaled
-    so that the smallest positive one is 1: nothing is lost unless the weights
-    leave no place for it. Texts without words have the rate 1. Every row of
+    ``weights``, within ``tolerance``; a warning tells if ``steps`` steps don't come
+    that near. Without ``weights``, small domains are lifted by :func:`even_weights`.
+    Rates are scaled so that the smallest positive one is 1 and nothing is lost,
+    unless the weights leave no place for it or the expected tokens would exceed
+    ``growth`` times those of ``docs``: then they are scaled to that total, and some
+    rates are below 1. Texts without words have the rate 1. Every row of
     ``docs`` is returned, repeated ones too. With fewer than two labelled domains
-    all rates are 1.
+    all rates are 1. ``keep`` may not hold ``tokens``, ``membership`` or ``rate``.
     """
     model = fit_domains(labelled)
     domains = model[0]
@@ -117,25 +121,29 @@ def document_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, floa
         change = sum((F.col("membership")[i] * F.lit(p) for i, p in enumerate(prices)), F.lit(0.0))
         return F.greatest(F.lit(0.0), F.lit(1.0) - change)
 
-    now = size
-    for _ in range(steps):
+    for step in range(steps + 1):
+        now = totals(rate()) if step else size
         errors = [a - b for a, b in zip(now, wanted, strict=True)]
         if max(map(abs, errors)) <= tolerance * sum(size):
             break
-        prices = [p + e / max(s, 1.0) for p, e, s in zip(prices, errors, size, strict=True)]
-        now = totals(rate())
+        if step < steps:
+            prices = [p + e / max(s, 1.0) for p, e, s in zip(prices, errors, size, strict=True)]
+    else:
+        missed = {d: round(n / max(sum(now), 1.0), 4) for d, n in zip(domains, now, strict=True)}
+        warnings.warn(f"the target weights are out of reach; the domains have the shares {missed}", stacklevel=2)
     least = members.where("tokens > 0").agg(F.min(F.when(rate() > 0, rate()))).first()[0] or 1.0
-    return members.withColumn("rate", F.when(F.col("tokens") > 0, rate() / F.lit(least)).otherwise(1.0))
+    scale = min(1 / least, growth * sum(size) / sum(now)) if sum(now) else 1.0
+    return members.withColumn("rate", F.when(F.col("tokens") > 0, rate() * F.lit(scale)).otherwise(1.0))
 
 
-def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """``docs`` with each row repeated as its rate says, in the same columns.
+def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None = None, growth: float = 3.0) -> DataFrame:
+    """``docs`` with each row repeated as its rate says, in the same columns, whatever their names.
 
     The whole part of a rate is a number of copies; the rest is the chance of one
-    more, decided by a hash of the row's text and id.
+    more, decided by a hash of the row's text and id. See :func:`document_rates` for ``growth``.
     """
-    rated = document_rates(docs, labelled, weights, keep=tuple(docs.columns))
-    chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) / F.lit(1_000_003)
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "text").alias("hash"))
+    rated = document_rates(rows, labelled, weights, keep=("row", "hash"), growth=growth)
+    chance = F.pmod("hash", F.lit(1_000_003)) / F.lit(1_000_003)
     copies = (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("long")).cast("int")
-    return rated.select(*docs.columns, F.explode(F.array_repeat(F.lit(True), copies)).alias("__copy")).select(
-        *docs.columns)
+    return rated.select("row", F.explode(F.array_repeat(F.lit(True), copies)).alias("copy")).select("row.*")

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def comparable(vectors: DataFrame, column: str = "embedding") -> DataFrame:
-    """The rows whose vector can be compared.
+    """The rows whose vector can be compared with others of its length.
 
-    Left out are vectors that are null, all zero, or hold a null or non-finite
-    component, and those of another length than most.
+    Left out are vectors that are null, all zero, or hold a null or non-finite component.
     """
     finite = F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
-    sound = vectors.where(F.col(column).isNotNull() & finite & F.exists(column, lambda x: x != 0))
-    length = sound.groupBy(F.size(column).alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return sound.where(F.size(column) == (length["n"] if length else 0))
+    return vectors.where(F.col(column).isNotNull() & finite & F.exists(column, lambda x: x != 0))
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -26,3 +26,12 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     if not len(whole):
         return np.zeros((0, 0))
     return whole.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(whole), -1)
+
+
+def matrices(column: pa.ChunkedArray | pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of an Arrow column's lists, their positions and their values as a matrix."""
+    whole = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    lengths = pc.list_value_length(whole).to_numpy(zero_copy_only=False)
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        yield rows, matrix(whole.take(pa.array(rows)))
