@@ -6,13 +6,14 @@ import datetime as dt
 import os
 import zipfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tradebook.operators.drift import schema_drift
 from tradebook.sources.database import render_as_text
 from tradebook.sources.landing_csv import landing_headers, read_landing_csv
-from tradebook.sources.workbooks import read_xlsx_cells, sheet_rows
+from tradebook.sources.workbooks import CELLS_PER_BATCH, _parse_files, read_xlsx_cells, sheet_rows
 
 STANDARD = ("trade_id,trade_date,settlement_date,trader,counterparty,asset_class,symbol,side,quantity,price,"
             "currency,broker,status")
@@ -108,6 +109,28 @@ def test_workbook_round_trip(spark, scratch_dir):
     assert by_index == {2, 3}
 
 
+def test_cells_of_many_workbooks_come_in_bounded_batches(scratch_dir):
+    path = os.path.join(scratch_dir, "book.xlsx")
+    # The rows and cells don't tell their positions, as the format allows.
+    rows = "<row><c t=\"s\"><v>0</v></c><c/><c><v>2.5</v></c></row>" * 3000
+    xlsx(path, [("Trades", rows), ("Empty", ""), ("More", rows)], ["quantity"])
+    content = open(path, "rb").read()
+    read = 0
+
+    def files():
+        nonlocal read
+        for _ in range(3):
+            read += 1
+            yield pd.DataFrame({"path": ["x/book.xlsx"] * 2, "content": [content] * 2})
+
+    found = _parse_files(files())
+    first = next(found)
+    assert read == 1 and len(first) == CELLS_PER_BATCH
+    assert first.iloc[5].tolist()[1:7] == [0, "Trades", 3, 3, "n", "2.5"]
+    sizes = [len(first), *map(len, found)]
+    assert max(sizes) <= CELLS_PER_BATCH and sum(sizes) == 6 * 2 * 6000
+
+
 @pytest.mark.parametrize("value,text", [
     (213.45, "213.45"), (0.6321, "0.6321"), (310.0, "310.0"), (1e-4, "0.0001"), (12345678.5, "12345678.5"),
     (1e7, "10000000.0"), (None, None),
