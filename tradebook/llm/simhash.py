@@ -12,7 +12,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
@@ -91,16 +91,17 @@ def close_links(prints: DataFrame, radius: int = 2) -> DataFrame:
     pairs = buckets.where("members = 2").where(F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= radius).select(
         F.col("high").alias("a"), F.col("low").alias("b"))
 
-    def flips(mask: int) -> Column:
-        hidden = [i for i in range(BITS) if not mask >> i & 1]
-        return F.array(*[F.lit(signed(sum(1 << i for i in chosen)))
-                         for n in range(radius // 2 + 1) for chosen in combinations(hidden, n)])
-
-    midpoints = keyed.join(buckets.where("members > 2").select("mask", "key"), ["mask", "key"]).select(
-        "fingerprint", "mask", F.explode(F.element_at(F.array(*map(flips, masks)), F.col("mask") + 1)).alias("flip")).select(
-        "fingerprint", "mask", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("midpoint"))
-    least = midpoints.groupBy("mask", "midpoint").agg(F.min("fingerprint").alias("b"), F.max("fingerprint").alias("high"))
-    return (midpoints.join(least.where("b < high"), ["mask", "midpoint"])
+    # A bit that several masks hide from a fingerprint is turned over once.
+    hidden = F.element_at(F.array(*[F.lit(signed(~m % (1 << BITS))) for m in masks]), F.col("mask") + 1)
+    crowded = keyed.join(buckets.where("members > 2").select("mask", "key"), ["mask", "key"]).groupBy("fingerprint").agg(
+        F.bit_or(hidden).alias("hidden"))
+    flips = F.array(*[F.lit(signed(sum(1 << i for i in chosen)))
+                      for n in range(radius // 2 + 1) for chosen in combinations(range(BITS), n)])
+    midpoints = crowded.select("fingerprint", F.explode(F.filter(
+        flips, lambda flip: flip.bitwiseAND(F.col("hidden")) == flip)).alias("flip")).select(
+        "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("midpoint"))
+    least = midpoints.groupBy("midpoint").agg(F.min("fingerprint").alias("b"), F.max("fingerprint").alias("high"))
+    return (midpoints.join(least.where("b < high"), "midpoint")
             .where("fingerprint > b").select(F.col("fingerprint").alias("a"), "b").union(pairs).distinct())
 
 
