@@ -56,7 +56,7 @@ def load_bronze(spark: SparkSession, source_type: str = "csv", path: str | None
     """Bronze rows from a configured source.
 
     A CSV folder without a ``pattern`` may hold workbooks too. Quoted cells may
-    hold line breaks unless ``multi_line`` is off, which lets large files be split.
+    hold line breaks unless ``multi_line`` is off, which saves following the quotes.
 
     Database rows have no file: ``source_file`` is ``source_label`` and
     ``row_no`` the ``order_column`` (an insert sequence); without one, rows

@@ -26,6 +26,7 @@ from tradebook.columns import FILE_COLUMN, NOTES_COLUMN, ROW_COLUMN, TRADE_COLUM
 from tradebook.functions.text import strip
 from tradebook.operators.joins import lookup_join
 from tradebook.sources.bronze import conform_bronze
+from tradebook.sources.quoted_csv import read_records
 
 # Positional columns read per line of a stream, whose files are not known beforehand.
 DEFAULT_WIDTH = 256
@@ -65,11 +66,17 @@ def widest_header(spark: SparkSession, folder: str, pattern: str = TRADE_FILE_GL
     return headers.agg(F.max(F.size(F.split("header_line", ",")))).first()[0] or 1
 
 
-def read_lines(spark: SparkSession, folder: str, pattern: str, width: int, multi_line: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, pattern: str, width: int) -> DataFrame:
     """Every line of the matching files, positionally, with file fields (batch)."""
     reader = spark.read.schema(positional_schema(width)).options(**CSV_TEXT_OPTIONS)
-    reader = reader.option("pathGlobFilter", pattern).option("multiLine", str(multi_line).lower())
-    return with_file_fields(reader.csv(folder))
+    return with_file_fields(reader.option("pathGlobFilter", pattern).csv(folder))
+
+
+def read_multi_line(spark: SparkSession, folder: str, pattern: str, width: int) -> DataFrame:
+    """Every record of the matching files, positionally and numbered; quoted cells may hold line breaks."""
+    cells = F.from_csv("record", ", ".join(f"_c{i} string" for i in range(width)), CSV_TEXT_OPTIONS)
+    return read_records(spark, folder, pattern).select("_path", "_file", "_line", cells.alias("_cells")) \
+        .select("_path", "_file", "_line", "_cells.*")
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -109,7 +116,11 @@ def lines_to_bronze(lines: DataFrame, width: int = DEFAULT_WIDTH, extra_names: I
     ``extra_names`` is given). A record whose cells are all empty is a row;
     a line without any character is not read.
     """
-    numbered = number_lines(lines)
+    return numbered_to_bronze(number_lines(lines), width, extra_names)
+
+
+def numbered_to_bronze(numbered: DataFrame, width: int, extra_names: Iterable[str] | None = None) -> DataFrame:
+    """Bronze rows from positional lines that have their number in ``_line``; see :func:`lines_to_bronze`."""
     headers = file_headers(numbered, width)
     positions = [F.col(f"_c{i}") for i in range(width)]
     body = numbered.where(F.col("_line") > 1).select("_path", "_file", "_line", F.array(*positions).alias("_values"))
@@ -129,11 +140,13 @@ def read_landing_csv(spark: SparkSession, folder: str, pattern: str = TRADE_FILE
                      multi_line: bool = False) -> DataFrame:
     """Bronze rows of every landing CSV file in ``folder`` matching ``pattern``, with all columns of all headers.
 
-    ``multi_line`` allows line breaks in quoted cells; a file is then read by one
-    task. Raises FileNotFoundError if no file matches.
+    ``multi_line`` allows line breaks in quoted cells. Large files are split over
+    tasks either way. Raises FileNotFoundError if no file matches.
     """
     width = widest_header(spark, folder, pattern)
-    return lines_to_bronze(read_lines(spark, folder, pattern, width, multi_line), width)
+    if multi_line:
+        return numbered_to_bronze(read_multi_line(spark, folder, pattern, width), width)
+    return lines_to_bronze(read_lines(spark, folder, pattern, width), width)
 
 
 def landing_headers(spark: SparkSession, folder: str, pattern: str = TRADE_FILE_GLOB) -> DataFrame:
