@@ -65,3 +65,11 @@ def test_only_lines_of_longer_records_are_joined(spark, scratch_dir, small_split
     write(scratch_dir, "trades_1.csv", 'a,b\n1,"x\ny"\n\n2,z')
     records = read_records(spark, scratch_dir, "*.csv").orderBy("_line").collect()
     assert [(r["_line"], r["record"]) for r in records] == [(1, "a,b"), (2, '1,"x\ny"'), (3, "2,z")]
+
+
+def test_a_quote_that_is_never_closed_takes_no_other_line(spark, scratch_dir, small_splits):
+    rest = "".join(f'{n},""\n\n' for n in range(200))
+    write(scratch_dir, "trades_1.csv", 'a,b\n1,"x\ny"\n2,"open\n' + rest)
+    records = read_records(spark, scratch_dir, "*.csv").orderBy("_line").collect()
+    assert [(r["_line"], r["record"]) for r in records] == list(enumerate(
+        ["a,b", '1,"x\ny"', '2,"open', *rest.split()], start=1))

@@ -55,10 +55,14 @@ def _follow_quotes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def part_starts(lines: DataFrame) -> DataFrame:
-    """One row for each part of a file: does it start in a quoted cell, and how many records start before it."""
+    """One row for each part of a file: does it start in a quoted cell, and how many records start before it.
+
+    ``_unclosed`` is the number of the file's last record if a quote in it is never closed.
+    """
     parts = lines.groupBy("_path", "_block").agg(
         *[F.max_by(F.col(case), F.col("_id")).alias(case) for case in CASES])
     in_order = Window.partitionBy("_path").orderBy("_block")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     # A part either ends the same way in both cases, which settles the state, or keeps it, or turns it over.
     settled = F.col("outside.ends_quoted") == F.col("inside.ends_quoted")
@@ -69,28 +73,36 @@ def part_starts(lines: DataFrame) -> DataFrame:
     parts = parts.withColumn("_last", last).withColumn("_turned", F.coalesce(F.max("_turns").over(before), F.lit(0)))
     state = F.coalesce(F.col("_last.state"), F.lit(0)) + F.col("_turned") - F.coalesce(F.col("_last._turns"), F.lit(0))
     parts = parts.withColumn("_quoted", state % 2 == 1)
-    started = F.when(F.col("_quoted"), F.col("inside.records")).otherwise(F.col("outside.records"))
-    return parts.select("_path", "_block", "_quoted", F.coalesce(F.sum(started).over(before), F.lit(0)).alias("_before"))
+    parts = parts.withColumn("_case", F.when(F.col("_quoted"), F.col("inside")).otherwise(F.col("outside")))
+    started = F.col("_case.records")
+    return parts.select("_path", "_block", "_quoted", F.coalesce(F.sum(started).over(before), F.lit(0)).alias("_before"),
+                        F.when(F.last("_case.ends_quoted").over(whole), F.sum(started).over(whole)).alias("_unclosed"))
 
 
 def read_records(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """Every record of the matching files: ``_path``, ``_file``, ``_line`` (its number in the file, from 1), ``record``.
 
     Lines end in LF or CR LF; line breaks in quoted cells stay as written. Empty
-    lines between records are left out. A quote that is never closed takes the
-    rest of its file into one record.
+    lines between records are left out. A quote that is never closed is no quote:
+    each line from there on is a record.
     """
     text = spark.read.option("pathGlobFilter", pattern).option("lineSep", "\n").text(folder).select(
         F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_id"), "value")
     lines = text.mapInPandas(_follow_quotes, LINE_SCHEMA)
     placed = lookup_join(lines, part_starts(lines), ["_path", "_block"])
-    placed = placed.withColumn("_case", F.when(F.col("_quoted"), F.col("inside")).otherwise(F.col("outside"))).select(
-        "_path", "_file", "_block", "_id", "value", (F.col("_before") + F.col("_case.records")).alias("_line"),
-        (F.col("_case.starts_quoted") | F.col("_case.ends_quoted")).alias("_spans"))
-    single = placed.where(~F.col("_spans") & ~F.col("value").isin("", "\r")).select("_path", "_file", "_line", "value")
+    case = F.when(F.col("_quoted"), F.col("inside")).otherwise(F.col("outside"))
+    placed = placed.withColumn("_case", case).withColumn("_line", F.col("_before") + F.col("_case.records")).select(
+        "_path", "_file", "_block", "_id", "value", "_line",
+        (F.col("_case.starts_quoted") | F.col("_case.ends_quoted")).alias("_spans"),
+        F.coalesce(F.col("_line") == F.col("_unclosed"), F.lit(False)).alias("_alone"))
+    empty = F.col("value").isin("", "\r")
+    single = placed.where(~F.col("_spans") & ~empty).select("_path", "_file", "_line", "value")
+    place = F.row_number().over(Window.partitionBy("_path", "_line").orderBy("_block", "_id")) - 1
+    spanning = placed.where(F.col("_spans") & ~(F.col("_alone") & empty)).withColumn(
+        "_further", F.when(F.col("_alone"), place).otherwise(0))
     ordered = F.array_sort(F.collect_list(F.struct("_block", "_id", "value")))
-    joined = placed.where("_spans").groupBy("_path", "_file", "_line").agg(
+    joined = spanning.groupBy("_path", "_file", "_line", "_further").agg(
         F.array_join(F.transform(ordered, lambda line: line["value"]), "\n").alias("value"))
-    return single.unionByName(joined).select(
+    return single.unionByName(joined.withColumn("_line", F.col("_line") + F.col("_further")).drop("_further")).select(
         "_path", "_file", "_line", F.regexp_replace("value", r"\r\z", "").alias("record"))
