@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,9 +26,9 @@ LEFT_OPEN = re.compile(r'(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|),)*+"(?:[^"]
 
 # For either case of a part: does the line start in a quoted cell, does it end in one, and how many records started so far.
 CASES = ("outside", "inside")
-CASE_TYPE = "struct<starts_quoted: boolean, ends_quoted: boolean, records: bigint>"
-LINE_SCHEMA = (f"_path string, _block bigint, _file string, _id bigint, value string, "
-               f"outside {CASE_TYPE}, inside {CASE_TYPE}")
+CASE_FIELDS = {"starts_quoted": "boolean", "ends_quoted": "boolean", "records": "bigint"}
+LINE_SCHEMA = "_path string, _block bigint, _file string, _id bigint, value string, " + ", ".join(
+    f"{case}_{field} {kind}" for case in CASES for field, kind in CASE_FIELDS.items())
 
 
 def ends_quoted(line: str, starts_quoted: bool) -> bool:
@@ -40,18 +41,29 @@ def ends_quoted(line: str, starts_quoted: bool) -> bool:
 def _follow_quotes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     part = None
     for batch in batches:
-        followed: dict[str, list[dict]] = {case: [] for case in CASES}
-        for path, block, line in zip(batch["_path"], batch["_block"], batch["value"]):
-            if part != (path, block):
-                part = (path, block)
-                quoted = {"outside": False, "inside": True}
-                records = dict.fromkeys(CASES, 0)
-            for case in CASES:
-                before = quoted[case]
-                records[case] += not before and line not in ("", "\r")
-                quoted[case] = ends_quoted(line, before)
-                followed[case].append({"starts_quoted": before, "ends_quoted": quoted[case], "records": records[case]})
-        yield batch.assign(**followed)
+        moved_on = (batch["_path"] != batch["_path"].shift()) | (batch["_block"] != batch["_block"].shift())
+        for _, lines in batch.groupby(moved_on.cumsum(), sort=False):
+            if part != (lines["_path"].iat[0], lines["_block"].iat[0]):
+                part = (lines["_path"].iat[0], lines["_block"].iat[0])
+                quoted, records = [False, True], [0, 0]
+            # Only lines with quotes can change the state; those between keep it.
+            texts = lines["value"].to_numpy()
+            ends = np.empty((len(CASES), len(texts)), bool)
+            before, since = list(quoted), 0
+            for at in np.flatnonzero(lines["value"].str.contains('"', regex=False)):
+                ends[:, since:at] = np.array(quoted)[:, None]
+                outside = ends_quoted(texts[at], quoted[0])
+                quoted = [outside, outside if quoted[0] == quoted[1] else ends_quoted(texts[at], quoted[1])]
+                since = at
+            ends[:, since:] = np.array(quoted)[:, None]
+            written = ~lines["value"].isin(["", "\r"]).to_numpy()
+            followed = {}
+            for number, case in enumerate(CASES):
+                starts = np.concatenate(([before[number]], ends[number, :-1]))
+                count = records[number] + np.cumsum(~starts & written)
+                records[number] = int(count[-1])
+                followed |= {f"{case}_starts_quoted": starts, f"{case}_ends_quoted": ends[number], f"{case}_records": count}
+            yield lines.assign(**followed)
 
 
 def part_starts(lines: DataFrame) -> DataFrame:
@@ -89,7 +101,8 @@ def read_records(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     text = spark.read.option("pathGlobFilter", pattern).option("lineSep", "\n").text(folder).select(
         F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_id"), "value")
-    lines = text.mapInPandas(_follow_quotes, LINE_SCHEMA)
+    cases = [F.struct(*[F.col(f"{case}_{field}").alias(field) for field in CASE_FIELDS]).alias(case) for case in CASES]
+    lines = text.mapInPandas(_follow_quotes, LINE_SCHEMA).select("_path", "_block", "_file", "_id", "value", *cases)
     placed = lookup_join(lines, part_starts(lines), ["_path", "_block"])
     case = F.when(F.col("_quoted"), F.col("inside")).otherwise(F.col("outside"))
     placed = placed.withColumn("_case", case).withColumn("_line", F.col("_before") + F.col("_case.records")).select(
