@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from builders import bronze, plan_text, row
 from tradebook.columns import REJECT_TAGS, WARNING_TAGS
 from tradebook.functions.formatting import reject_text
-from tradebook.operators.validate import PRESENCE_COLUMNS, REJECT_TAG_ORDER, later_copies, later_ids, rows_breaking
+from tradebook.operators.validate import PRESENCE_COLUMNS, REJECT_TAG_ORDER, later_copies, later_ids, rows_breaking, valid_rows, \
+    warned_rows
 from tradebook.plans.batch import TradeBatch
 
 
@@ -216,3 +217,9 @@ def test_copies_are_told_apart_from_amended_rows_of_the_same_id(spark):
     assert got[2] == ["exact_duplicate", "duplicate_trade_id"] and got[4] == got[2]
     assert got[3][0] == "duplicate_trade_id" and got[6] == ["duplicate_trade_id"]
     assert got[1] == ["missing_trade_id"] and got[5] == [""]
+
+
+def test_filtering_by_outcome_parses_no_text_again(spark):
+    flagged = TradeBatch(bronze(spark, [row(1), row(2, side="Hold")])).flagged
+    patterns = plan_text(flagged).count("RLIKE")
+    assert [plan_text(rows).count("RLIKE") for rows in (valid_rows(flagged), warned_rows(flagged))] == [patterns] * 2
