@@ -41,6 +41,15 @@ def test_replaced_files_without_rows_vanish_at_no_extra_cost(spark, scratch_dir)
     assert table("many") == {names[0]}
 
 
+def test_writing_lists_no_folders(spark, scratch_dir):
+    def written(files: int) -> int:
+        rows = bronze(spark, [row(i, f"trades_{i}.csv") for i in range(files)])
+        return jobs_of(spark, f"write {files}", lambda: write_by_file(rows, f"{scratch_dir}/{files}"))
+
+    # Spark lists more than 32 folders in a job of its own.
+    assert written(2) == written(40)
+
+
 def test_counts_of_no_rows(spark, scratch_dir):
     counted = {"rows": F.count(F.lit(1)), "least": F.min("row_no")}
     assert write_by_file(bronze(spark, [row(1)]).limit(0), f"{scratch_dir}/none", metrics=counted) == {"rows": 0, "least": 0}
