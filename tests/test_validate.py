@@ -207,6 +207,9 @@ def test_duplicate_checks_move_whole_rows_once(spark):
     assert exchanges
     assert sum("counterparty#" in carried for carried, _ in exchanges) == 1
     assert not any("counterparty" in key or "price" in key for _, key in exchanges)
+    sorts = re.findall(r"^\(\d+\) Sort\nInput \[\d+\]: \[(.*)\]", plan, re.M)
+    assert sorts
+    assert not any("counterparty#" in carried for carried in sorts)
 
 
 def test_copies_are_told_apart_from_amended_rows_of_the_same_id(spark):
