@@ -39,12 +39,12 @@ def bronze(spark: SparkSession, rows: list[dict], drop: tuple[str, ...] = ()) ->
     return conform_bronze(df)
 
 
-def plan_text(df: DataFrame) -> str:
-    """The formatted physical plan of ``df``, as ``explain`` prints it."""
+def plan_text(df: DataFrame, mode: str = "formatted") -> str:
+    """The physical plan of ``df``, as ``explain`` prints it."""
     import contextlib
     import io
 
     buffer = io.StringIO()
     with contextlib.redirect_stdout(buffer):
-        df.explain("formatted")
+        df.explain(mode)
     return buffer.getvalue()

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradebook.functions import blank, parse_datetime, parse_price, parse_quantity, reconcile_message, strip
-from tradebook.functions.text import UNICODE_WHITESPACE
+from tradebook.functions.text import UNICODE_WHITESPACE, strips_to
 
 
 def one(spark, expr, value, dtype="string"):
@@ -89,3 +89,13 @@ def test_reconcile_empty_batch(spark):
 
 def test_reconcile_fail_message(spark):
     assert reconcile(spark, 1000, 900, 75) == "FAIL — 1,000 bronze rows but only 975 silver rows (25 unaccounted)."
+
+
+def test_texts_with_white_space_of_any_kind(spark):
+    texts = ["Buy", " Buy　", " Buy\n", "Buy\n\n", "Buys", "B uy", "é ", "​", "\x1f ", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = rows.select("t", strip("t"), blank("t"), strips_to("t", ["Buy", "Sell"])).collect()
+    for text, stripped, empty, named in found:
+        assert stripped == (None if text is None else text.strip())
+        assert empty == (text is None or not text.strip())
+        assert named == (None if text is None else text.strip() in ("Buy", "Sell"))

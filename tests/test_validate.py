@@ -226,3 +226,16 @@ def test_filtering_by_outcome_parses_no_text_again(spark):
     flagged = TradeBatch(bronze(spark, [row(1), row(2, side="Hold")])).flagged
     patterns = plan_text(flagged).count("RLIKE")
     assert [plan_text(rows).count("RLIKE") for rows in (valid_rows(flagged), warned_rows(flagged))] == [patterns] * 2
+
+
+@pytest.mark.parametrize("per_file", [False, True])
+def test_java_compiles_the_code_of_all_rules(spark, per_file):
+    """Java only interprets methods of more than 8000 bytes, which takes several times as long."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        code = plan_text(TradeBatch(bronze(spark, [row(1)]).withColumn("extras", F.lit("")), per_file=per_file).flagged, "codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) <= 8000
